@@ -40,20 +40,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
 
 
+# Session setting naming the folder for published tables; it may change at run time.
+WAREHOUSE_SETTING = "dimvault.warehouse.dir"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for published tables and checkpoints.
 
-    Published warehouse tables and checkpoints live under it, so every
-    executor and a restarted driver see the same files. Only a local session
-    without the setting gets a fresh folder of its own.
+    It is ``dimvault.warehouse.dir`` when set, else the folder named by
+    ``spark.checkpoint.dir``, so every executor and a restarted driver see
+    the same files. Only a local session with neither setting gets a fresh
+    folder of its own.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get(WAREHOUSE_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="dimvault-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.conf.set(WAREHOUSE_SETTING, folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder.rstrip("/") + "/checkpoints")
     return folder.rstrip("/")
