@@ -30,6 +30,11 @@ STATEMENT_FILES = {
     "validate_staged_customers": "valid_staged_customers.sql",
     "validate_staged_products": "valid_staged_products.sql",
     "late_arriving_rows": "late_staged_rows.sql",
+    "check_column_bounds": "out_of_bounds_columns.sql",
+    "staging_rejects": "rejected_staged_rows.sql",
+    "product_change_detection_null_aware": "product_changes_against_seed.sql",
+    "staging_quality_summary": "staging_batch_quality.sql",
+    "check_scd2_integrity": "seed_history_defects.sql",
 }
 
 

@@ -24,6 +24,11 @@ JOBS = {
     "validate_staged_customers": staging.validate_staged_customers,
     "validate_staged_products": staging.validate_staged_products,
     "late_arriving_rows": staging.late_arriving_rows,
+    "check_column_bounds": checks.check_column_bounds,
+    "staging_rejects": staging.staging_rejects,
+    "product_change_detection_null_aware": history.product_change_detection_null_aware,
+    "staging_quality_summary": staging.staging_quality_summary,
+    "check_scd2_integrity": checks.check_scd2_integrity,
 }
 
 
@@ -32,7 +37,7 @@ def test_every_statement_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
 def test_job_matches_statement(fresh, request, name, which):
     folder = request.getfixturevalue(which)
     got = spark_rows(JOBS[name](fresh, folder))
