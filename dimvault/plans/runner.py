@@ -62,6 +62,13 @@ def _max_key(df: DataFrame, col: str) -> int:
     return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
 
 
+def _rows_and_new(current: DataFrame, sk: str | None, max_sk: int) -> tuple[int, int]:
+    """Rows of a published current set, and how many carry a key above ``max_sk``, in one scan."""
+    fresh = F.sum(F.when(F.col(sk) > F.lit(max_sk), 1).otherwise(0)) if sk else F.lit(0)
+    row = current.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(fresh, F.lit(0)).alias("new")).first()
+    return int(row["rows"]), int(row["new"])
+
+
 # -- Type 2 -----------------------------------------------------------------
 def init_type2(wh: Warehouse, table: str, spec: DimensionSpec, seed: DataFrame | None) -> None:
     """Commit the state before the first batch: the seed split into current and history."""
@@ -72,7 +79,8 @@ def init_type2(wh: Warehouse, table: str, spec: DimensionSpec, seed: DataFrame |
     current, history = split_versions(base)
     outputs = {"current": wh.write(current, table, "current-seed"),
                "history": wh.write(history, table, "history-seed")}
-    wh.commit(table, None, outputs, {"max_sk": _max_key(base, spec.sk)})
+    rows, _ = _rows_and_new(wh.read(outputs["current"], schema), None, 0)
+    wh.commit(table, None, outputs, {"max_sk": _max_key(base, spec.sk), "rows": rows})
 
 
 def type2_batch(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFrame, d: dt.date,
@@ -94,8 +102,8 @@ def type2_batch(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFram
         "current": wh.write(step.current, table, f"current-{d}"),
     }
     batch.release()
-    opened = wh.read(outputs["current"], versions_schema(spec)).where(F.col(spec.sk) > state.stats["max_sk"]).count()
-    wh.commit(table, d, outputs, {"max_sk": state.stats["max_sk"] + opened, "opened": opened})
+    rows, opened = _rows_and_new(wh.read(outputs["current"], versions_schema(spec)), spec.sk, state.stats["max_sk"])
+    wh.commit(table, d, outputs, {"max_sk": state.stats["max_sk"] + opened, "opened": opened, "rows": rows})
 
 
 def run_type2(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFrame,
@@ -132,7 +140,9 @@ def init_type1(wh: Warehouse, table: str, spec: DimensionSpec, base: DataFrame)
     if wh.find(table, None) is not None:
         return
     max_sk = _max_key(base, spec.sk) if spec.sk else 0
-    wh.commit(table, None, {"current": wh.write(base, table, "current-seed")}, {"max_sk": max_sk})
+    path = wh.write(base, table, "current-seed")
+    rows, _ = _rows_and_new(wh.read(path, base.schema), None, 0)
+    wh.commit(table, None, {"current": path}, {"max_sk": max_sk, "rows": rows})
 
 
 def check_key(df: DataFrame, key: str) -> None:
@@ -160,9 +170,8 @@ def type1_batch(wh: Warehouse, table: str, spec: DimensionSpec, schema: T.Struct
     batch.release()
     if validate:
         check_key(wh.read(outputs["current"], schema), spec.key)
-    inserted = (wh.read(outputs["current"], schema).where(F.col(spec.sk) > state.stats["max_sk"]).count()
-                if spec.sk else 0)
-    stats = {"max_sk": state.stats["max_sk"] + inserted, "inserted": inserted}
+    rows, inserted = _rows_and_new(wh.read(outputs["current"], schema), spec.sk, state.stats["max_sk"])
+    stats = {"max_sk": state.stats["max_sk"] + inserted, "inserted": inserted, "rows": rows}
     wh.commit(table, d, outputs, stats)
 
 

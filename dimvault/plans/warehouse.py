@@ -86,7 +86,8 @@ def facts_batch(wh: Warehouse, sales: DataFrame, d: dt.date, staged_rows: int) -
     customers = type2_current(wh, "customers", RETAIL_CUSTOMER)
     stores = type2_current(wh, "stores", RETAIL_STORE)
     products = wh.read_latest("products", "current", PRODUCT_SCHEMA)
-    sizes = {"customers": customers.count(), "stores": stores.count(), "products": products.count()}
+    # Row counts of the published current sets, recorded at their commits, bound the broadcasts.
+    sizes = {t: wh.latest(t).stats.get("rows") for t in ("customers", "stores", "products")}
     step = fact_load(sales.where(F.col("load_date") == F.lit(d)), customers, products, stores,
                      state.stats["max_sale_id"], staged_rows, sizes)
     outputs = {"facts": wh.write(step.facts, "facts", f"facts-{d}"),

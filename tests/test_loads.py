@@ -14,7 +14,7 @@ from dimvault.plans.dimensions import PRODUCT_DIM_SCHEMA
 from dimvault.session import shared_folder
 from dimvault.sources.staging import DECLARED
 from pyspark.sql import functions as F
-from tests import reference
+from tests import brute_force
 
 D1, D2, D3, D4 = (dt.date(2025, 3, 3) + dt.timedelta(days=7 * i) for i in range(4))
 TS = dt.datetime(2025, 3, 3, 1, tzinfo=dt.timezone.utc)
@@ -75,7 +75,7 @@ def test_type2_matches_rules(fresh, spec, seeded):
     seed_df = fresh.createDataFrame([tuple(r[c] for c in cols) for r in seed], versions_schema(spec)) if seeded else None
     run_type2(wh, "customers", spec, staged_df(fresh, rows, "stg_customers"), seed=seed_df)
     got = as_rows([r.asDict() for r in type2_versions(wh, "customers", spec).collect()], cols)
-    want = as_rows(reference.type2(spec, seed, rows), cols)
+    want = as_rows(brute_force.type2(spec, seed, rows), cols)
     assert got == want
 
 
@@ -135,7 +135,7 @@ def test_type2_products_null_price_differs_from_zero(fresh):
     wh = Warehouse(fresh, shared_folder(fresh) + "/p2")
     run_type2(wh, "products", PRODUCT_SCD2, staged_df(fresh, rows, "stg_products"))
     got = as_rows([r.asDict() for r in type2_versions(wh, "products", PRODUCT_SCD2).collect()], cols)
-    assert got == as_rows(reference.type2(PRODUCT_SCD2, [], rows), cols)
+    assert got == as_rows(brute_force.type2(PRODUCT_SCD2, [], rows), cols)
     desk = [g for g in got if g[1] == 101]
     assert len(desk) == 3
 
@@ -153,7 +153,7 @@ def test_type1_products_match_rules(fresh):
 
     def stamp(d):
         return dt.datetime.combine(d, dt.time(), dt.timezone.utc).replace(tzinfo=None)
-    want = reference.type1(PRODUCT_SCD1, seed, rows, stamp, "created_at", "modified_at")
+    want = brute_force.type1(PRODUCT_SCD1, seed, rows, stamp, "created_at", "modified_at")
     for r in want:
         for c in ("created_at", "modified_at"):
             if r[c].tzinfo is not None:
