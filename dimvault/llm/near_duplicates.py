@@ -123,7 +123,7 @@ def _links(percent: int):
 def _compare(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) found in the units (unit, cluster, doc_id, asks)."""
     return stored(
-        docs.select("doc_id", "text").join(units, "doc_id")
+        docs.select("doc_id", "text").join(units.hint("merge"), "doc_id")
         .mapInArrow(_shingle_sets(size), "unit long, cluster long, doc_id long, asks boolean, shingles binary")
         .groupBy("unit").applyInPandas(_links(percent), "a long, b long")
     )
@@ -194,7 +194,7 @@ def near_duplicate_groups(
         for c in range(COLLECTIONS) for i in range(GROUPS) for j in range(GROUPS)
     ))).alias("key"))
     tables = keys.groupBy("key").agg(F.min("first_id").alias("b"), F.max("first_id").alias("last")).where("b < last")
-    clusters = components(keys.join(tables, "key").select(F.col("first_id").alias("a"), "b"))
+    clusters = components(keys.join(tables.hint("merge"), "key").select(F.col("first_id").alias("a"), "b"))
     members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
         classes.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id"
     )
