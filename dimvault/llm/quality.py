@@ -74,12 +74,12 @@ def _repeat_words(words: Column, n_words: Column) -> Column:
 
 
 def _counts(text: Column) -> Column:
-    stop_words = F.array(*(F.lit(w) for w in sorted({w for words in STOP_WORDS.values() for w in words})))
+    stop_words = {form for words in STOP_WORDS.values() for word in words for form in (word, word.capitalize(), word.upper())}
     solid_lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     of_words = _let(_words(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         _let(F.size(words), lambda n: _repeat_words(words, n)).alias("n_repeat_words"),
-        F.size(F.filter(words, lambda w: F.array_contains(stop_words, F.lower(w)))).alias("n_stop_words"),
+        F.size(F.filter(words, lambda w: w.isin(sorted(stop_words)))).alias("n_stop_words"),
     ))
     of_lines = _let(solid_lines, lambda lines: F.struct(
         F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines")
@@ -101,7 +101,8 @@ def judge_quality(docs: DataFrame, rules: list[tuple[str, str, str, float, float
     column are replaced; all others stay.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counted = docs.withColumn("_counts", _counts(text))
+    # A generated column is computed once for each row; a projected one would be copied into every rule and filter.
+    counted = docs.select("*", F.explode(F.array(_counts(text))).alias("_counts"))
     c = {name: F.col(f"_counts.{name}") for name in ("word_chars", "n_symbols")}
     c |= {name: F.col(f"_counts.of_words.{name}") for name in ("n_words", "n_repeat_words", "n_stop_words")}
     c |= {name: F.col(f"_counts.of_lines.{name}") for name in ("n_lines", "n_dup_lines")}
