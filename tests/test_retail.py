@@ -33,38 +33,30 @@ def _df(spark, table, rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
 
 
-def test_golden_star_and_relabelled_products(fresh):
-    d1, d2 = dt.date(2025, 8, 25), dt.date(2025, 9, 1)
-    ts = dt.datetime(2025, 8, 25, 1, tzinfo=dt.timezone.utc)
-    p = decimal.Decimal
-    # Invented star: three customers, products and stores, then a second batch that
-    # moves a customer and renames a product after a sale.
-    customers = [dict(load_date=d1, customer_id=i, full_name=n, city=c, email=e, loaded_at=ts) for i, n, c, e in [
-        (1, "Ravi Kumar", "Hyderabad", "r@example.com"), (2, "Priya Sharma", "Mumbai", "p@example.com"),
-        (3, "Anil Reddy", "Chennai", "a@example.com")]]
-    customers.append(dict(load_date=d2, customer_id=1, full_name="Ravi Kumar", city="Bangalore",
-                          email="r@example.com", loaded_at=ts))
-    products = [dict(load_date=d1, product_id=i, product_name=n, category=c, price=pr, loaded_at=ts)
-                for i, n, c, pr in [(101, "Laptop", "Electronics", p("750.00")), (102, "Phone", "Electronics", p("500.00")),
-                                    (103, "Headphones", "Accessories", p("50.00"))]]
-    products.append(dict(load_date=d2, product_id=101, product_name="Notebook", category="Electronics",
-                         price=p("700.00"), loaded_at=ts))
-    stores = [dict(load_date=d1, store_id=i, store_name=n, city=c) for i, n, c in [
-        (201, "Central Mall", "Hyderabad"), (202, "City Plaza", "Mumbai"), (203, "Sunshine Store", "Chennai")]]
-    sales = [dict(load_date=d1, customer_id=c, product_id=pr, store_id=s, sale_date=d1, quantity=q, loaded_at=ts)
-             for c, pr, s, q in [(1, 101, 201, 2), (2, 102, 202, 1), (3, 103, 203, 3), (9, 101, 201, 1)]]
-    inputs = RetailInputs(_df(fresh, "stg_customers", customers), _df(fresh, "stg_products", products),
-                          _df(fresh, "stg_stores", stores), _df(fresh, "stg_sales", sales))
-    rw = run_retail_inputs(fresh, inputs, shared_folder(fresh) + "/golden")
-    facts = {r["product_id"]: r for r in rw.facts().collect()}
-    assert {k: str(v["total_amount"]) for k, v in facts.items()} == {101: "1500.00", 102: "500.00", 103: "150.00"}
-    assert [r["reason"] for r in rw.dropped().collect()] == ["customer"]
-    star = (rw.facts().join(rw.customers().select("customer_sk", "full_name", "city"), "customer_sk")
-            .join(rw.products().select("product_id", "product_name"), "product_id").collect())
-    ravi = [r for r in star if r["full_name"] == "Ravi Kumar"][0]
-    assert ravi["city"] == "Hyderabad" and ravi["product_name"] == "Notebook"
-    assert str(ravi["total_amount"]) == "1500.00"
-    assert rw.customers().count() == 4
+def test_facts_keep_the_version_and_price_of_their_batch(fresh):
+    """A garden shop, made up for this test; between its two batches a customer moves and a product is renamed."""
+    may, june = dt.date(2031, 5, 5), dt.date(2031, 6, 2)
+    seen = dt.datetime(2031, 5, 5, 6, tzinfo=dt.timezone.utc)
+
+    def rows(table, columns, *values):
+        return _df(fresh, table, [dict(zip(columns.split(), v), loaded_at=seen) for v in values])
+
+    customers = rows("stg_customers", "load_date customer_id full_name city",
+                     (may, 41, "Ines Okafor", "Bergen"), (may, 58, "Bo Lind", "Porto"), (june, 58, "Bo Lind", "Lima"))
+    price = decimal.Decimal
+    products = rows("stg_products", "load_date product_id product_name price",
+                    (may, 7, "Watering can", price("12.40")), (may, 8, "Seed tray", price("3.15")),
+                    (june, 8, "Sprout tray", price("3.60")))
+    stores = rows("stg_stores", "load_date store_id store_name city", (may, 3, "Harbour shed", "Bergen"))
+    sales = rows("stg_sales", "load_date customer_id product_id store_id sale_date quantity",
+                 (may, 41, 8, 3, may, 4), (may, 58, 7, 3, may, 5), (may, 58, 99, 3, may, 1), (june, 58, 8, 3, june, 10))
+    loaded = run_retail_inputs(fresh, RetailInputs(customers, products, stores, sales), shared_folder(fresh) + "/garden")
+    versions = loaded.customers().select("customer_sk", "city")
+    facts = loaded.facts().join(versions, "customer_sk").orderBy("quantity").collect()
+    assert [(r["quantity"], r["city"], str(r["total_amount"])) for r in facts] == [
+        (4, "Bergen", "12.60"), (5, "Porto", "62.00"), (10, "Lima", "36.00")]
+    assert [r["reason"] for r in loaded.dropped().collect()] == ["product"]
+    assert loaded.customers().count() == 3
 
 
 def test_overflowing_amount_fails_and_publishes_nothing(fresh):
