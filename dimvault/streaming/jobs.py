@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimvault.functions.dates import batch_timestamp
+from dimvault.functions.dates import batch_timestamp, utc_date
 from dimvault.operators.scd1 import Audit
 from dimvault.operators.spec import CUSTOMER_SCD2, PRODUCT_SCD1
 from dimvault.plans.dimensions import PRODUCT_DIM_SCHEMA
@@ -182,11 +182,11 @@ def streaming_store_sales_watermark(spark: SparkSession, folder: str) -> DataFra
     root = warehouse_root(spark, "stream_store_sales", folder)
     sales = staging_stream(spark, folder, "stg_sales").where(
         F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
-    events = sales.withColumn("event_time", F.to_timestamp(F.col("sale_date")))
+    events = sales.withColumn("event_time", batch_timestamp(F.col("sale_date")))
     totals = (events.withWatermark("event_time", SALES_LATENESS)
               .groupBy(F.window("event_time", "1 day").alias("day"), "store_id")
               .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity")))
-    out = totals.select("store_id", F.to_date(F.col("day.start")).alias("sale_date"), "sales", "quantity")
+    out = totals.select("store_id", utc_date(F.col("day.start")).alias("sale_date"), "sales", "quantity")
     query = (out.writeStream.outputMode("append").format("parquet")
              .option("path", f"{root}/daily").option("checkpointLocation", f"{root}/_streams/daily")
              .trigger(availableNow=True).start())

@@ -29,3 +29,14 @@ def test_watermarked_daily_totals_never_exceed_the_staged_totals(fresh, sf001):
               .groupBy("store_id", "sale_date").agg(F.count(F.lit(1)).alias("all_sales")))
     j = daily.join(staged, ["store_id", "sale_date"], "left").collect()
     assert j and all(r["all_sales"] is not None and r["sales"] <= r["all_sales"] for r in j)
+
+
+def test_daily_totals_do_not_depend_on_the_session_time_zone(fresh, sf001):
+    fresh.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {(r["store_id"], r["sale_date"]): r["sales"] for r in jobs.streaming_store_sales_watermark(fresh, sf001).collect()}
+        sales = fresh.read.parquet(f"{sf001}/stg_sales.parquet").groupBy("store_id", "sale_date").count().collect()
+    finally:
+        fresh.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = {(r["store_id"], r["sale_date"]): r["count"] for r in sales}
+    assert got and all(expected[key] == number for key, number in got.items())
