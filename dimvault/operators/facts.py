@@ -57,7 +57,7 @@ def drop_reason():
 
 
 def fact_load(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
-              max_sale_id: int, staged_rows: int | None = None, sizes: dict[str, int] | None = None) -> FactStep:
+              max_sale_id: int, sizes: dict[str, int] | None = None) -> FactStep:
     """Load one batch of staged sales; ``sale_id`` continues from ``max_sale_id``.
 
     Within the batch, ids follow the ascending order of all fact columns
@@ -68,6 +68,6 @@ def fact_load(sales: DataFrame, customers: DataFrame, products: DataFrame, store
         "load_date", "customer_sk", "product_id", "store_sk", "sale_date", "quantity",
         line_amount(F.col("quantity"), F.col("price")).alias("total_amount"),
     )
-    numbered = assign_sequence(loaded, FACT_ORDER, max_sale_id, "sale_id", max_rows=staged_rows)
+    numbered = assign_sequence(loaded, FACT_ORDER, max_sale_id, "sale_id")
     dropped = resolved.where(F.col("reason").isNotNull()).select(*SALE_COLUMNS, "reason")
     return FactStep(facts=numbered.select("load_date", *FACT_COLUMNS), dropped=dropped)

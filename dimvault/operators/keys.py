@@ -20,25 +20,9 @@ _PART = "_part"
 _OFFSET = "_offset"
 
 
-# Row bound under which a frame is numbered inside one sorted partition.
-SMALL_FRAME_ROWS = 1_000_000
-
-
-def assign_sequence(df: DataFrame, order: list[str | Column], start, out_col: str,
-                    max_rows: int | None = None) -> DataFrame:
-    """Append ``out_col`` = start + 1-based rank of the row in ``order`` (NULLs first).
-
-    ``max_rows`` is a proven upper bound on the frame's rows, when the caller
-    has one (a batch's staged row count bounds its inserts). Under
-    ``SMALL_FRAME_ROWS`` the rows are numbered in one sorted partition, which
-    needs no checkpoint: the numbering is a function of the sort order, and
-    rows tied in it are identical in every column that is kept. Larger frames
-    take the distributed path.
-    """
+def assign_sequence(df: DataFrame, order: list[str | Column], start, out_col: str) -> DataFrame:
+    """Append ``out_col`` = start + 1-based rank of the row in ``order`` (NULLs first)."""
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    if max_rows is not None and max_rows <= SMALL_FRAME_ROWS:
-        return df.repartition(1).sortWithinPartitions(*order).withColumn(
-            out_col, (start_col + F.monotonically_increasing_id() + 1).cast("long"))
     frozen = df.orderBy(*order).checkpoint()
     located = frozen.withColumn(_POS, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POS), 33)

@@ -65,7 +65,7 @@ def scd1_merge(dim: DataFrame, accepted: DataFrame, spec: DimensionSpec, stamp:
     present = joined.where(matched).select(spec.key)
     new_rows = accepted.join(present, spec.key, "left_anti")
     if spec.sk is not None:
-        new_rows = assign_sequence(new_rows, [spec.key], max_sk, spec.sk, max_rows=accepted_rows)
+        new_rows = assign_sequence(new_rows, [spec.key], max_sk, spec.sk)
     if audit is not None:
         new_rows = new_rows.withColumn(audit.created, stamp).withColumn(audit.modified, stamp)
     inserted = new_rows.select(dim.columns)

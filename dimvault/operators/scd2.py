@@ -41,16 +41,11 @@ def close_date(spec: DimensionSpec, d: dt.date):
     return F.date_sub(F.lit(d), 1) if spec.close == "previous_day" else F.lit(d)
 
 
-def guard_load_date(matched, d: dt.date):
-    """A column that fails the job when a staged key's current version starts after ``d``.
-
-    The test runs inside the merge itself, so a load that must be refused
-    fails before anything of it is published.
-    """
-    return F.when(
-        matched & (F.col("start_date") > F.lit(d)),
-        F.raise_error(F.lit(f"load date {d} is earlier than the start of a current version")),
-    )
+def refuse_early_load(current: DataFrame, accepted: DataFrame, spec: DimensionSpec, d: dt.date) -> None:
+    """Fail when a current version of a staged key starts after ``d``; versions of other keys don't matter."""
+    later = current.where(F.col("start_date") > F.lit(d)).select(spec.key)
+    if not later.join(accepted.select(spec.key), spec.key, "left_semi").isEmpty():
+        raise ValueError(f"load date {d} is earlier than the start of a current version")
 
 
 def scd2_merge(current: DataFrame, accepted: DataFrame, spec: DimensionSpec, d: dt.date,
@@ -60,6 +55,7 @@ def scd2_merge(current: DataFrame, accepted: DataFrame, spec: DimensionSpec, d:
     With ``present`` (the keys of a batch that is a full snapshot), current
     versions of keys absent from it close as well.
     """
+    refuse_early_load(current, accepted, spec, d)
     cols = version_columns(spec)
     staged = accepted.select(spec.key, *spec.staged_columns(), F.lit(True).alias(_STAGED))
     joined = current.join(broadcast_if_small(staged, accepted_rows), spec.key, "left")
@@ -71,17 +67,16 @@ def scd2_merge(current: DataFrame, accepted: DataFrame, spec: DimensionSpec, d:
         joined = joined.join(marked, spec.key, "left")
         closing = closing | F.col("_present").isNull()
 
-    joined = joined.withColumn("_guard", guard_load_date(matched, d))
-    closed = joined.where(closing & F.col("_guard").isNull()).select(
+    closed = joined.where(closing).select(
         *[c for c in cols if c not in ("end_date", "is_current")],
         close_date(spec, d).alias("end_date"),
         F.lit(False).alias("is_current"),
     ).select(cols)
-    kept = joined.where(~closing & F.col("_guard").isNull()).select(cols)
+    kept = joined.where(~closing).select(cols)
 
     equal_keys = joined.where(matched & equal).select(spec.key)
     opens = accepted.join(equal_keys, spec.key, "left_anti")
-    opened = assign_sequence(opens, [spec.key], max_sk, spec.sk, max_rows=accepted_rows).select(
+    opened = assign_sequence(opens, [spec.key], max_sk, spec.sk).select(
         spec.sk, spec.key, *spec.attrs,
         F.lit(d).alias("start_date"),
         F.lit(OPEN_END).alias("end_date"),
@@ -96,16 +91,4 @@ def split_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return versions.where(is_current), versions.where(~is_current)
 
 
-def initial_versions(accepted: DataFrame, spec: DimensionSpec, d: dt.date, max_sk: int = 0,
-                     max_rows: int | None = None) -> DataFrame:
-    """First load of an empty dimension: every accepted row opens a version on ``d``."""
-    return assign_sequence(accepted, [spec.key], max_sk, spec.sk, max_rows=max_rows).select(
-        spec.sk, spec.key, *spec.attrs,
-        F.lit(d).alias("start_date"),
-        F.lit(OPEN_END).alias("end_date"),
-        F.lit(True).alias("is_current"),
-    )
-
-
-__all__ = ["NEW", "Scd2Step", "guard_load_date", "initial_versions", "scd2_merge", "split_versions",
-           "version_columns"]
+__all__ = ["NEW", "Scd2Step", "refuse_early_load", "scd2_merge", "split_versions", "version_columns"]

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from dimvault.plans.publish import batch_sizes
 from dimvault.sources.staging import read_declared
 
-HISTORY_DAYS = 42
-
 
 def daily_quantities(sales: DataFrame, first: dt.date, last: dt.date, stores: DataFrame) -> DataFrame:
     """Dense (store_id, sale_date, qty) for every store and every day in [first, last], 0 when none."""
@@ -43,8 +41,9 @@ def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     last_load = list(batch_sizes(sales))[-1]
     target_start = last_load - dt.timedelta(days=7)
     score_start = target_start - dt.timedelta(days=7)
-    first = target_start - dt.timedelta(days=HISTORY_DAYS)
-    stores = sales.where(F.col("sale_date") < F.lit(target_start)).select("store_id").distinct()
+    earlier = sales.where(F.col("sale_date") < F.lit(target_start))
+    stores = earlier.select("store_id").distinct()
+    first = earlier.agg(F.min("sale_date")).first()[0] or target_start
     daily = daily_quantities(sales, first, last_load - dt.timedelta(days=1), stores)
     w = Window.partitionBy("store_id").orderBy("sale_date")
     lags = {k: F.coalesce(F.lag("qty", k).over(w), F.lit(0.0)) for k in (7, 14, 21, 28)}

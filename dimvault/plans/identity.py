@@ -17,17 +17,16 @@ from dimvault.functions.text import normalised_email
 from dimvault.session import shared_folder
 from dimvault.sources.staging import read_declared
 
-MAX_ROUNDS = 64
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``node`` and ``via``, the
     shared value linking every node that carries it.
     """
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = edges.checkpoint()
+    while True:
         via_min = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
         reached = edges.join(via_min, "via").groupBy("node").agg(F.min("via_label").alias("reached"))
         step = (labels.join(reached, "node", "left")
@@ -39,7 +38,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = new
         if changed.limit(1).count() == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ write touches; only then is one commit record appended to ``_commits``. A
 reader follows the commit records, so a batch that failed or was stopped
 half way is simply not there, and a rerun finds the committed batches and
 skips them. Nothing is ever overwritten or removed: a stopped attempt leaves
-only unreferenced directories behind.
+only unreferenced directories behind. A rewind record takes the batches from
+one load date on out of the table, so that they can be applied again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+#: Version of the load rules, kept with every commit.
+RULES = 2
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -58,26 +62,33 @@ class Warehouse:
             ]
         return self._commits
 
-    def find(self, table: str, load_date: dt.date | None) -> Commit | None:
+    def _standing(self, table: str) -> dict[dt.date | None, Commit]:
+        """The batches that make up ``table``, by load date: what was committed and not rewound since."""
+        found: dict[dt.date | None, Commit] = {}
         for c in self.commits():
-            if c.table == table and c.load_date == load_date:
-                return c
-        return None
+            if c.table == f"{table}:rewind":
+                found = {d: kept for d, kept in found.items() if d is None or d < c.load_date}
+            elif c.table == table:
+                found.setdefault(c.load_date, c)
+        return found
+
+    def find(self, table: str, load_date: dt.date | None) -> Commit | None:
+        return self._standing(table).get(load_date)
+
+    def rewind(self, table: str, load_date: dt.date) -> None:
+        """Take the batches from ``load_date`` on out of ``table``; their files stay."""
+        self.commit(f"{table}:rewind", load_date, {}, {})
 
     def history(self, table: str) -> list[Commit]:
         """Commits of ``table`` in load order, the initial state first; one per load date."""
-        found: dict = {}
-        for c in self.commits():
-            if c.table == table:
-                found.setdefault(c.load_date, c)
-        return sorted(found.values(), key=lambda c: (c.load_date is not None, c.load_date or dt.date.min))
+        return sorted(self._standing(table).values(), key=lambda c: (c.load_date is not None, c.load_date or dt.date.min))
 
     def latest(self, table: str) -> Commit | None:
         found = self.history(table)
         return found[-1] if found else None
 
     def commit(self, table: str, load_date: dt.date | None, outputs: dict[str, str], stats: dict[str, int]) -> Commit:
-        record = (table, load_date, outputs, {k: int(v) for k, v in stats.items()},
+        record = (table, load_date, outputs, {k: int(v) for k, v in stats.items()} | {"rules": RULES},
                   dt.datetime.now(dt.timezone.utc))
         (self.spark.createDataFrame([record], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(f"{self.root}/_commits"))

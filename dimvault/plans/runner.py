@@ -4,6 +4,9 @@ A runner starts from the last committed state of its table, so calling it
 again after a stop resumes with the first uncommitted batch, and calling it
 after new batches were staged applies just those. Each batch writes its new
 state, the rows it set aside and its log to fresh directories, then commits.
+A batch staged after later ones were applied, or whose number of rows has
+changed since, makes the runner go back and apply it and all later ones again,
+so the result is always that of the staged batches in order.
 """
 
 from __future__ import annotations
@@ -69,6 +72,26 @@ def _rows_and_new(current: DataFrame, sk: str | None, max_sk: int) -> tuple[int,
     return int(row["rows"]), int(row["new"])
 
 
+def stale_from(wh: Warehouse, table: str, sizes: dict[dt.date, int], used_until: dt.date | None = None) -> dt.date | None:
+    """The first load date of ``sizes`` (staged rows by date) that came late or has changed since it was applied.
+
+    ``used_until``: the last load date for which another table has already read this one.
+    """
+    applied = {c.load_date: c.stats["staged"] for c in wh.history(table) if c.load_date}
+    newest = max([*applied, *([used_until] if used_until else [])], default=dt.date.min)
+    return min((d for d, n in sizes.items() if applied.get(d, n) != n or (d not in applied and d <= newest)), default=None)
+
+
+def go_back(wh: Warehouse, sizes: dict[str, dict[dt.date, int]], d: dt.date) -> None:
+    """Rewind the tables of ``sizes`` to before ``d``; refused if a batch to apply again is no longer staged."""
+    applied = {t: [c.load_date for c in wh.history(t) if c.load_date and c.load_date >= d] for t in sizes}
+    for table, dates in applied.items():
+        if gone := [x for x in dates if x not in sizes[table]]:
+            raise ValueError(f"{table}: the batch of {d} came late or has changed, but that of {gone[0]} is no longer staged")
+    for table in (t for t, dates in applied.items() if dates):
+        wh.rewind(table, d)
+
+
 # -- Type 2 -----------------------------------------------------------------
 def init_type2(wh: Warehouse, table: str, spec: DimensionSpec, seed: DataFrame | None) -> None:
     """Commit the state before the first batch: the seed split into current and history."""
@@ -103,7 +126,7 @@ def type2_batch(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFram
     }
     batch.release()
     rows, opened = _rows_and_new(wh.read(outputs["current"], versions_schema(spec)), spec.sk, state.stats["max_sk"])
-    wh.commit(table, d, outputs, {"max_sk": state.stats["max_sk"] + opened, "opened": opened, "rows": rows})
+    wh.commit(table, d, outputs, {"max_sk": state.stats["max_sk"] + opened, "opened": opened, "rows": rows, "staged": staged_rows})
 
 
 def run_type2(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFrame,
@@ -111,6 +134,8 @@ def run_type2(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFrame,
               stop: StopHook | None = None, dates: list[dt.date] | None = None) -> None:
     init_type2(wh, table, spec, seed)
     sizes = batch_sizes(staged)
+    if stale := stale_from(wh, table, sizes):
+        go_back(wh, {table: sizes}, stale)
     for d in dates if dates is not None else sizes:
         if wh.find(table, d) is None:
             type2_batch(wh, table, spec, staged, d, sizes.get(d, 0), close_missing)
@@ -171,7 +196,7 @@ def type1_batch(wh: Warehouse, table: str, spec: DimensionSpec, schema: T.Struct
     if validate:
         check_key(wh.read(outputs["current"], schema), spec.key)
     rows, inserted = _rows_and_new(wh.read(outputs["current"], schema), spec.sk, state.stats["max_sk"])
-    stats = {"max_sk": state.stats["max_sk"] + inserted, "inserted": inserted, "rows": rows}
+    stats = {"max_sk": state.stats["max_sk"] + inserted, "inserted": inserted, "rows": rows, "staged": staged_rows}
     wh.commit(table, d, outputs, stats)
 
 
@@ -182,6 +207,8 @@ def run_type1(wh: Warehouse, table: str, spec: DimensionSpec, schema: T.StructTy
     """Apply every batch to a Type 1 dimension of the given schema, from ``base`` (or empty)."""
     init_type1(wh, table, spec, base if base is not None else wh.spark.createDataFrame([], schema))
     sizes = batch_sizes(staged)
+    if stale := stale_from(wh, table, sizes):
+        go_back(wh, {table: sizes}, stale)
     for d in dates if dates is not None else sizes:
         if wh.find(table, d) is None:
             type1_batch(wh, table, spec, schema, staged, d, sizes.get(d, 0), stamp(d) if stamp else None,

@@ -27,13 +27,12 @@ def failed_rules(table: str) -> Column:
 
 
 def validate_staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Accepted rows of a staging table; rejected rows with their reasons are written aside."""
+    """Accepted rows of a staging table; every call writes the rejected rows of now with their reasons aside."""
     staged = read_declared(spark, folder, table)
     checked = staged.withColumn("_failed", failed_rules(table))
     wh = Warehouse(spark, warehouse_root(spark, "staging_validation", folder))
-    if wh.find(table, None) is None:
-        rejected = checked.where(F.size("_failed") > 0).withColumn("reason", F.array_join("_failed", ","))
-        wh.commit(table, None, {"rejects": wh.write(rejected.drop("_failed"), table, "rejects")}, {})
+    rejected = checked.where(F.size("_failed") > 0).withColumn("reason", F.array_join("_failed", ","))
+    wh.commit(table, None, {"rejects": wh.write(rejected.drop("_failed"), table, "rejects")}, {})
     return checked.where(F.size("_failed") == 0).drop("_failed")
 
 
@@ -100,12 +99,10 @@ def staged_batch_for_date(spark: SparkSession, folder: str, d: dt.date | None =
     if d is None:
         d = list(batch_sizes(sales))[-1]
     wh = Warehouse(spark, warehouse_root(spark, "sales_staging_area", folder))
-    area = [c for c in wh.commits() if c.table == "area"]
-    if not area or area[-1].stats.get("load_day") != d.toordinal():
-        path = wh.write(sales.where(F.col("load_date") == F.lit(d)).select(SALES_BATCH_COLUMNS), "area", f"batch-{d}")
-        area.append(wh.commit("area", d, {"current": path}, {"load_day": d.toordinal()}))
+    path = wh.write(sales.where(F.col("load_date") == F.lit(d)).select(SALES_BATCH_COLUMNS), "area", f"batch-{d}")
+    wh.commit("area", d, {"current": path}, {})
     schema = T.StructType([f for f in DECLARED["stg_sales"].fields if f.name in SALES_BATCH_COLUMNS])
-    return wh.read(area[-1].outputs["current"], schema)
+    return wh.read(path, schema)
 
 
 # -- quality profiles ------------------------------------------------------------------

@@ -22,10 +22,12 @@ from dimvault.operators.facts import fact_load
 from dimvault.operators.spec import RETAIL_CUSTOMER, RETAIL_PRODUCT, RETAIL_STORE
 from dimvault.plans.publish import StopRequested, Warehouse, batch_sizes
 from dimvault.plans.runner import (
+    go_back,
     init_type1,
     init_type2,
     log_schema,
     rejects_schema,
+    stale_from,
     type1_batch,
     type2_batch,
     type2_current,
@@ -89,11 +91,11 @@ def facts_batch(wh: Warehouse, sales: DataFrame, d: dt.date, staged_rows: int) -
     # Row counts of the published current sets, recorded at their commits, bound the broadcasts.
     sizes = {t: wh.latest(t).stats.get("rows") for t in ("customers", "stores", "products")}
     step = fact_load(sales.where(F.col("load_date") == F.lit(d)), customers, products, stores,
-                     state.stats["max_sale_id"], staged_rows, sizes)
+                     state.stats["max_sale_id"], sizes)
     outputs = {"facts": wh.write(step.facts, "facts", f"facts-{d}"),
                "dropped": wh.write(step.dropped, "facts", f"dropped-{d}")}
     loaded = wh.read(outputs["facts"], FACT_SCHEMA).count()
-    wh.commit("facts", d, outputs, {"max_sale_id": state.stats["max_sale_id"] + loaded, "loaded": loaded})
+    wh.commit("facts", d, outputs, {"max_sale_id": state.stats["max_sale_id"] + loaded, "loaded": loaded, "staged": staged_rows})
 
 
 @dataclass
@@ -127,6 +129,10 @@ def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop
         wh.commit("facts", None, {}, {"max_sale_id": 0})
     sizes = {"customers": batch_sizes(customers), "products": batch_sizes(products),
              "stores": batch_sizes(stores), "facts": batch_sizes(sales)}
+    facts = wh.latest("facts").load_date
+    stale = [d for t, s in sizes.items() if (d := stale_from(wh, t, s, None if t == "facts" else facts))]
+    if stale:  # facts hold keys of all dimensions, so the tables go back together
+        go_back(wh, sizes, min(stale))
     dates = sorted(set().union(*[set(s) for s in sizes.values()]))
     for d in dates:
         if d in sizes["customers"] and wh.find("customers", d) is None:

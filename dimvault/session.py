@@ -3,28 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import tempfile
 
 from pyspark.sql import SparkSession
 
-def _build_tag() -> str:
-    """Digest of the library's own source files.
-
-    It is part of every warehouse folder name, so a warehouse written by one
-    build of the library is never resumed by another whose rules may differ.
-    """
-    digest = hashlib.sha1()
-    root = pathlib.Path(__file__).resolve().parent
-    for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql") and path.is_file():
-            digest.update(path.relative_to(root).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-BUILD_TAG = _build_tag()
-
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect: UTC, ANSI, AQE on."""
@@ -69,5 +51,5 @@ def warehouse_root(spark: SparkSession, job: str, source: str) -> str:
     The same job over the same staging folder always maps to the same place,
     which is what lets a rerun skip the batches already committed there.
     """
-    tag = hashlib.sha1(f"{BUILD_TAG}|{job}|{source}".encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/dimvault/{job}-{tag}"

@@ -1,36 +1,34 @@
 """Streaming loads.
 
 Staging tables are read as file streams with their declared schemas. Each
-micro-batch is first landed, exactly once per micro-batch id, in a landing
-area; then every load date that is complete is applied by the same batch
-jobs as the offline loads. A load date d is complete once a larger load date
-has been seen and arrival time (``loaded_at``) has passed 00:00 UTC of the
-next load date: every row of d that arrives from then on is late. Late rows
-are written to a late-rows table and never applied. When the stream is
-drained the newest load date, which no later batch can make late, is applied
-too. Spark's streaming checkpoint and the warehouse commit log make a stopped
-and restarted stream resume without applying anything twice.
+micro-batch is landed exactly once in a landing area. When a run has drained
+its streams, the batch loads are applied to the landed rows that were on time:
+those that arrived (``loaded_at``) before 00:00 UTC of the next load date. Late
+rows go to a late-rows table instead. The loads find out themselves which load
+dates are new or have gained rows since the last run, so a stream may stop,
+restart and go on for as long as it likes. Spark's streaming checkpoint and the
+warehouse commit log keep anything from being applied twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dimvault.functions.dates import batch_timestamp, utc_date
+from dimvault.functions.dates import batch_timestamp
 from dimvault.operators.scd1 import Audit
 from dimvault.operators.spec import CUSTOMER_SCD2, PRODUCT_SCD1
 from dimvault.plans.dimensions import PRODUCT_DIM_SCHEMA
-from dimvault.plans.publish import Warehouse
+from dimvault.plans.publish import Warehouse, load_dates
 from dimvault.plans.runner import run_type1, run_type2, type2_versions
 from dimvault.plans.warehouse import RetailInputs, RetailWarehouse, run_retail_inputs
 from dimvault.session import shared_folder, warehouse_root
 from dimvault.sources.staging import DECLARED, read_declared
 
-Apply = Callable[[dict[str, DataFrame], list[dt.date]], None]
+Apply = Callable[[dict[str, DataFrame]], None]
 
 
 def staging_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,7 +38,7 @@ def staging_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 class LandingArea:
-    """Micro-batches of staging streams, landed once each, plus what is applied and what was late."""
+    """Micro-batches of staging streams, landed once each, and which of their rows were late."""
 
     def __init__(self, wh: Warehouse, tables: list[str]):
         self.wh = wh
@@ -57,73 +55,45 @@ class LandingArea:
         return self.wh.read_many(paths, DECLARED[table])
 
     def classify(self, table: str) -> DataFrame:
-        """Landed rows with ``next_load_date`` and ``late`` (arrived at or after that date)."""
+        """Landed rows with ``late``: whether they arrived at or after the next load date."""
         rows = self.landed(table)
-        dates = rows.select("load_date").where(F.col("load_date").isNotNull()).distinct()
-        nxt = dates.withColumn("next_load_date", F.lead("load_date").over(Window.orderBy("load_date")))
-        tagged = rows.join(F.broadcast(nxt), "load_date", "left")
-        if "loaded_at" not in rows.columns:
-            return tagged.withColumn("late", F.lit(False))
-        return tagged.withColumn("late", F.coalesce(
-            F.col("loaded_at") >= batch_timestamp(F.col("next_load_date")), F.lit(False)))
-
-    def ready_dates(self, final: bool) -> list[dt.date]:
-        """Load dates whose on-time rows have all arrived, in order."""
-        summary = None
-        for t in self.tables:
-            rows = self.landed(t)
-            arrived = F.unix_micros(F.max("loaded_at")) if "loaded_at" in rows.columns else F.lit(None).cast("long")
-            part = rows.agg(F.collect_set("load_date").alias("dates"), arrived.alias("arrived"))
-            summary = part if summary is None else summary.unionByName(part)
-        rows = summary.collect()
-        dates = sorted({d for r in rows for d in (r["dates"] or [])})
-        arrived = max((r["arrived"] for r in rows if r["arrived"] is not None), default=None)
-        ready = []
-        for i, d in enumerate(dates):
-            nxt = dates[i + 1] if i + 1 < len(dates) else None
-            if nxt is None:
-                if final:
-                    ready.append(d)
-            elif arrived is not None and arrived >= (nxt - dt.date(1970, 1, 1)).days * 86_400_000_000:
-                ready.append(d)
-        return ready
-
-    def advance(self, apply: Apply, final: bool) -> None:
-        """Apply every complete load date not applied yet, writing its late rows aside first."""
-        ready = self.ready_dates(final)
-        todo = [d for d in ready if self.wh.find("applied", d) is None]
-        if not todo:
-            return
+        dates = load_dates(rows) if "loaded_at" in rows.columns else []
+        if len(dates) < 2:
+            return rows.withColumn("late", F.lit(False))
+        following = F.create_map(*(F.lit(d) for pair in zip(dates, dates[1:]) for d in pair))
+        late = F.col("loaded_at") >= batch_timestamp(F.try_element_at(following, F.col("load_date")))
+        return rows.withColumn("late", F.coalesce(late, F.lit(False)))
+
+    def apply_landed(self, apply: Apply) -> None:
+        """Write the late rows aside and apply the load to all others."""
         classified = {t: self.classify(t) for t in self.tables}
-        for d in todo:
-            late = {t: c.where((F.col("load_date") == F.lit(d)) & F.col("late")) for t, c in classified.items()}
-            outputs = {f"late:{t}": self.wh.write(df.drop("next_load_date", "late"), f"late-{t}", f"late-{d}")
-                       for t, df in late.items()}
-            on_time = {t: c.where(~F.col("late") & (F.col("load_date") <= F.lit(d))).drop("next_load_date", "late")
-                       for t, c in classified.items()}
-            apply(on_time, [x for x in ready if x <= d])
-            self.wh.commit("applied", d, outputs, {})
+        late = {t: self.wh.write(rows.where("late").select(DECLARED[t].names), f"late-{t}", "rows")
+                for t, rows in classified.items()}
+        apply({t: rows.where(~F.col("late")).select(DECLARED[t].names) for t, rows in classified.items()})
+        self.wh.commit("late", None, late, {})
 
     def late_rows(self, table: str) -> DataFrame:
-        paths = [c.outputs[f"late:{table}"] for c in self.wh.history("applied") if f"late:{table}" in c.outputs]
-        return self.wh.read_many(paths, DECLARED[table])
+        """All late rows of the runs so far, each once."""
+        paths = [c.outputs[table] for c in self.wh.commits() if c.table == "late"]
+        return self.wh.read_many(paths[-1:], DECLARED[table])
+
+
+def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything new in the stream to ``handle``, in micro-batches."""
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(handle).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def run_stream(spark: SparkSession, folder: str, job: str, tables: list[str], apply: Apply) -> LandingArea:
-    """Drain the staging streams of ``tables`` and apply every load date; resumable."""
+    """Land what is new in the staging streams of ``tables`` and bring the load up to date with it."""
     shared_folder(spark)
     root = warehouse_root(spark, job, folder)
     area = LandingArea(Warehouse(spark, root), tables)
     for table in tables:
-        def handle(df: DataFrame, epoch: int, table=table) -> None:
-            area.land(table, df, epoch)
-            if table == tables[-1]:
-                area.advance(apply, final=False)
-        query = (staging_stream(spark, folder, table).writeStream
-                 .option("checkpointLocation", f"{root}/_streams/{table}")
-                 .foreachBatch(handle).trigger(availableNow=True).start())
-        query.awaitTermination()
-    area.advance(apply, final=True)
+        drain(staging_stream(spark, folder, table), f"{root}/_streams/{table}",
+              lambda df, epoch, table=table: area.land(table, df, epoch))
+    area.apply_landed(apply)
     return area
 
 
@@ -132,8 +102,8 @@ def streaming_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
     seed = read_declared(spark, folder, "dim_customers_seed")
     wh = Warehouse(spark, warehouse_root(spark, "stream_customer_scd2", folder) + "/dimension")
 
-    def apply(on_time, dates):
-        run_type2(wh, "customers", CUSTOMER_SCD2, on_time["stg_customers"], seed=seed, dates=dates)
+    def apply(on_time):
+        run_type2(wh, "customers", CUSTOMER_SCD2, on_time["stg_customers"], seed=seed)
 
     run_stream(spark, folder, "stream_customer_scd2", ["stg_customers"], apply)
     return type2_versions(wh, "customers", CUSTOMER_SCD2)
@@ -145,10 +115,10 @@ def streaming_product_scd1(spark: SparkSession, folder: str) -> DataFrame:
     root = warehouse_root(spark, "stream_product_scd1", folder)
     wh = Warehouse(spark, root + "/dimension")
 
-    def apply(on_time, dates):
+    def apply(on_time):
         run_type1(wh, "products", PRODUCT_SCD1, PRODUCT_DIM_SCHEMA, on_time["stg_products"], base=seed,
                   stamp=lambda d: batch_timestamp(F.lit(d)), audit=Audit("created_at", "modified_at"),
-                  validate=True, dates=dates)
+                  validate=True)
 
     run_stream(spark, folder, "stream_product_scd1", ["stg_products"], apply)
     return wh.read_latest("products", "current", PRODUCT_DIM_SCHEMA)
@@ -158,7 +128,7 @@ def streaming_sales_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Sales facts appended from the four staging streams, each sale exactly once."""
     root = warehouse_root(spark, "stream_sales", folder)
 
-    def apply(on_time, dates):
+    def apply(on_time):
         inputs = RetailInputs(on_time["stg_customers"], on_time["stg_products"], on_time["stg_stores"],
                               on_time["stg_sales"])
         run_retail_inputs(spark, inputs, root + "/warehouse")
@@ -167,28 +137,31 @@ def streaming_sales_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     return RetailWarehouse(Warehouse(spark, root + "/warehouse")).facts().drop("load_date")
 
 
-# Lateness after which a day's running totals are final.
-SALES_LATENESS = "7 days"
+# Days after which a day's running totals are closed.
+LATENESS_DAYS = 7
 
 
 def streaming_store_sales_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales totals per store from the sales stream, each day emitted once the watermark closes it.
+    """Daily sales totals per store from the sales stream, for the days that the watermark has closed.
 
-    Event time is the sale date. A day is final once the newest sale date seen
-    is ``SALES_LATENESS`` past its end; sales for a day already closed are
-    dropped by the watermark, which keeps the state bounded.
+    Each micro-batch adds its own sums to the table of running totals. A day is
+    closed once a sale dated more than ``LATENESS_DAYS`` after it has been seen.
+    A sale that arrives later still is not lost: the closed day is restated.
     """
     shared_folder(spark)
     root = warehouse_root(spark, "stream_store_sales", folder)
-    sales = staging_stream(spark, folder, "stg_sales").where(
-        F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
-    events = sales.withColumn("event_time", batch_timestamp(F.col("sale_date")))
-    totals = (events.withWatermark("event_time", SALES_LATENESS)
-              .groupBy(F.window("event_time", "1 day").alias("day"), "store_id")
-              .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity")))
-    out = totals.select("store_id", utc_date(F.col("day.start")).alias("sale_date"), "sales", "quantity")
-    query = (out.writeStream.outputMode("append").format("parquet")
-             .option("path", f"{root}/daily").option("checkpointLocation", f"{root}/_streams/daily")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema("store_id bigint, sale_date date, sales bigint, quantity bigint").parquet(f"{root}/daily")
+    wh = Warehouse(spark, root)
+
+    def add(sales: DataFrame, epoch: int) -> None:
+        if wh.find(f"sums:{epoch}", None) is None:
+            known = sales.where(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+            sums = known.groupBy("store_id", "sale_date").agg(F.count("*").alias("sales"), F.sum("quantity").alias("quantity"))
+            wh.commit(f"sums:{epoch}", None, {"sums": wh.write(sums, "sums", f"epoch-{epoch}")}, {})
+
+    drain(staging_stream(spark, folder, "stg_sales"), f"{root}/_streams/daily", add)
+    paths = [c.outputs["sums"] for c in wh.commits() if c.table.startswith("sums:")]
+    schema = T.StructType.fromDDL("store_id bigint, sale_date date, sales bigint, quantity bigint")
+    sums = wh.read_many(paths, schema)
+    newest = sums.agg(F.max("sale_date")).first()[0]
+    return (sums.where(F.date_add("sale_date", LATENESS_DAYS) < F.lit(newest)).groupBy("store_id", "sale_date")
+            .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")))

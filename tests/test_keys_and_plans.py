@@ -7,13 +7,12 @@ from dimvault.plans import retail
 from dimvault.session import shared_folder
 
 
-def test_sequence_is_dense_and_ordered_on_both_paths(fresh):
+def test_sequence_is_dense_and_ordered(fresh):
     shared_folder(fresh)
     df = fresh.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 3).alias("g"))
-    for bound in (None, 10_000):
-        out = assign_sequence(df, ["g", "k"], 40, "sk", max_rows=bound).collect()
-        ranked = sorted(out, key=lambda r: (r["g"], r["k"]))
-        assert [r["sk"] for r in ranked] == list(range(41, 41 + 5000))
+    out = assign_sequence(df, ["g", "k"], 40, "sk").collect()
+    ranked = sorted(out, key=lambda r: (r["g"], r["k"]))
+    assert [r["sk"] for r in ranked] == list(range(41, 41 + 5000))
 
 
 def test_sequence_does_not_depend_on_partitioning(fresh):

@@ -105,11 +105,35 @@ def test_type2_refuses_load_date_before_current_start(fresh):
     seed_df = fresh.createDataFrame([tuple(r[c] for c in cols) for r in seed], versions_schema(CUSTOMER_SCD2))
     rows = [dict(load_date=D1, customer_id=1, full_name="B", city="X", email=None, loaded_at=TS)]
     wh = Warehouse(fresh, shared_folder(fresh) + "/early")
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="earlier than the start of a current version"):
         run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, rows, "stg_customers"), seed=seed_df)
     assert Warehouse(fresh, wh.root).find("customers", D1) is None
 
 
+def test_current_versions_of_other_keys_may_start_later(fresh):
+    seed = [(1, 1, "A", "X", None, dt.date(2025, 6, 1), dt.date(9999, 12, 31), True)]
+    rows = [dict(load_date=D1, customer_id=2, full_name="B", city="X", email=None, loaded_at=TS)]
+    wh = Warehouse(fresh, shared_folder(fresh) + "/other-key")
+    run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, rows, "stg_customers"),
+              seed=fresh.createDataFrame(seed, versions_schema(CUSTOMER_SCD2)))
+    assert type2_versions(wh, "customers", CUSTOMER_SCD2).count() == 2
+
+
+def test_late_and_grown_batches_give_the_result_of_the_staged_order(fresh):
+    rows = customers_rows()
+    cols = versions_schema(CUSTOMER_SCD2).fieldNames()
+    wh = Warehouse(fresh, shared_folder(fresh) + "/late")
+    without_one = [r for r in rows if (r["load_date"], r["customer_id"]) != (D3, 5)]
+    for dates, staged in [((D1, D3), without_one), ((D1, D2, D3), without_one), ((D1, D2, D3, D4), rows)]:
+        now = [r for r in staged if r["load_date"] in dates]
+        run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, now, "stg_customers"))
+        got = as_rows([r.asDict() for r in type2_versions(wh, "customers", CUSTOMER_SCD2).collect()], cols)
+        assert got == as_rows(brute_force.type2(CUSTOMER_SCD2, [], now), cols)
+    late = [r for r in rows if r["load_date"] in (D1, D4)] + [dict(rows[0], load_date=D1, customer_id=99)]
+    with pytest.raises(ValueError, match="no longer staged"):
+        run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, late, "stg_customers"))
+
+
 def product_rows():
     p = decimal.Decimal
     # Invented products covering NULL and zero prices and case-only restatements.
