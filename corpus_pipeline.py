@@ -14,31 +14,48 @@ from dimvault.llm.store import stored
 from dimvault.llm.tokens import tokenizer_folder
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The rows, stored with a unique ``row_key``, because ``doc_id`` may be null or repeat."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def texts_by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return judge_quality(docs).where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near-duplicates, that with the least ``doc_id``."""
+    keyed = with_row_key(docs)
+    groups = near_duplicate_groups(texts_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no question of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = with_row_key(docs)
+    leaks = find_leaks(texts_by_key(keyed), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each credential and ``n_chars`` counted anew where a text changed."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    keyed = with_row_key(docs).withColumnRenamed("doc_id", "given_id").withColumnRenamed("row_key", "doc_id")
+    clean = redact_secrets(keyed).drop("doc_id").withColumnRenamed("given_id", "doc_id")
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document's tokens go in the training sequences."""
-    return pack_documents(docs, tokenizer_folder())
+    keyed = with_row_key(docs)
+    packed = pack_documents(texts_by_key(keyed), tokenizer_folder())
+    return packed.withColumnRenamed("doc_id", "row_key").join(keyed.select("row_key", "doc_id"), "row_key").select(packed.columns)
 
 
 STAGES = [
