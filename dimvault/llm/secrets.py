@@ -30,7 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 KINDS = ["assign", "access", "hex", "format"]
 
-#: Shortest candidate, and the characters of a candidate that are scored.
+#: Shortest candidate, and the most characters that are scored at once.
 SHORTEST, SCORED = 16, 64
 #: Distinct examples of each kind that the grammars are learnt from.
 EXAMPLES = 400
@@ -38,6 +38,8 @@ EXAMPLES = 400
 MARGIN = 12.0
 
 TOKEN_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+#: Part of a long token that may be a credential by itself.
+PART = re.compile(r"[^/=.]+")
 _IN_TOKEN = np.zeros(256, bool)
 _IN_TOKEN[list(TOKEN_CHARACTERS.encode())] = True
 #: Characters that the grammars do not tell apart.
@@ -165,12 +167,12 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             token, at = data[a:b].tobytes().decode(), int(letters[a] - letters[offsets[row]])
             spans = [("access", m) for m in ACCESS.finditer(token) if m.end() - m.start() >= 16] if "AKIA" in token else []
             spans += [("hex", m) for m in HEX.finditer(token) if m.end() - m.start() >= 32]
-            rows += [(ids[row], kind, at + m.start(), at + m.end(), m[0][:SCORED]) for kind, m in spans]
-            rows.append((ids[row], "format", at, at + len(token), token[:SCORED]))
+            rows += [(ids[row], kind, at + m.start(), at + m.end(), m[0]) for kind, m in spans]
+            rows.append((ids[row], "format", at, at + len(token), token))
         for doc_id, text in zip(ids, texts.to_pylist()):
             if text and any(word in (small := text.lower()) for word in KEYWORDS):
                 matches = (m for m in ASSIGN.finditer(text) if len(m[2]) >= 8)
-                rows += [(doc_id, "assign", m.start(), m.end(), m[2][:SCORED]) for m in matches]
+                rows += [(doc_id, "assign", m.start(), m.end(), m[2]) for m in matches]
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(
                 zip(*rows) if rows else [[]] * 5, [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
@@ -178,12 +180,30 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _stretches(token: str) -> list[tuple[int, int]]:
+    """What is scored of a token: all of it at once, or if it's too long, overlapping stretches and its parts."""
+    if len(token) <= SCORED:
+        return [(0, len(token))]
+    parts = [m.span() for m in PART.finditer(token)]
+    starts = {*range(0, len(token) - SCORED, SCORED // 2), len(token) - SCORED, *(start for start, _ in parts)}
+    found = {(start, min(start + SCORED, len(token))) for start in starts} | {(a, min(b, a + SCORED)) for a, b in parts}
+    return sorted((a, b) for a, b in found if b - a >= SHORTEST)
+
+
 def _scored(credentials: list[Grammar], ordinary: Grammar, margin: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens = batch["value"].tolist()
-            likeliest = np.max([grammar.score(tokens) for grammar in credentials], axis=0)
-            yield batch[likeliest - ordinary.score(tokens) >= margin]
+            places = np.array([(row, a, b) for row, token in enumerate(tokens) for a, b in _stretches(token)], np.int64).reshape(-1, 3)
+            texts = [tokens[row][a:b] for row, a, b in places.tolist()]
+            likeliest = np.max([grammar.score(texts) for grammar in credentials], axis=0)
+            # A span reaches from the first stretch that looks like a credential to the last.
+            places = pd.DataFrame(places[likeliest - ordinary.score(texts) >= margin], columns=["row", "from", "until"])
+            spans = places.groupby("row").agg({"from": "min", "until": "max"})
+            found = batch.iloc[spans.index].copy()
+            start = found["start"].to_numpy()
+            found["start"], found["end"] = start + spans["from"].to_numpy(), start + spans["until"].to_numpy()
+            yield found
 
     return run
 
@@ -201,7 +221,8 @@ def find_secrets(docs: DataFrame, examples: int = EXAMPLES, margin: float = MARG
     is exclusive. Spans of different kinds may overlap; a learnt span
     ("format") overlaps no other. A document without secrets, or with a null
     text, has an empty list. The grammars are learnt from at most ``examples``
-    distinct values of each kind; every candidate is scored. ``doc_id`` must be
+    distinct values of each kind; every candidate is scored, whatever its
+    length, and of a long one only the stretch like a credential is a span. ``doc_id`` must be
     unique and not null; further columns are ignored.
     """
     schema = "doc_id long, kind string, start long, end long, value string"
