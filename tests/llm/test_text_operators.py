@@ -91,6 +91,32 @@ def test_reparameterised_question_is_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 9)]
 
 
+def leaks(spark, questions: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    return {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
+APPLES = "Tom has 5 apples and 3 pears. Tom buys 4 more apples. Anna gives him 2 pears. How many apples does Tom have now?"
+
+
+def test_names_that_begin_sentences_may_change(spark):
+    changed = APPLES.replace("Tom", "Paul").replace("Anna", "Vera")
+    assert leaks(spark, [APPLES], [f"Some words before. {changed} And after.", APPLES.replace("Tom buys", "Anna buys")]) == {(0, 0)}
+
+
+def test_longer_names_and_inserted_words_do_not_split_a_question(spark):
+    longer = APPLES.replace("Tom", "Mary Ann").replace("Anna gives", "Vera gives")
+    inserted = APPLES.replace("more apples.", "more apples there.")
+    assert leaks(spark, [APPLES], [f"Before. {longer} After.", f"Before. {inserted} After."]) == {(0, 0), (1, 0)}
+
+
+def test_short_and_number_only_questions_are_found_inside_texts(spark):
+    questions = ["What is the capital city of France?", "12 pounds 7 ounces plus 3 pounds 9 ounces equals 16 pounds"]
+    texts = [f"{prose(5, 30)}. {question} {prose(6, 30)}" for question in questions]
+    assert leaks(spark, questions, [*texts, texts[1].replace("plus 3", "plus 4"), prose(7, 50)]) == {(0, 0), (1, 1)}
+
+
 def test_chat_round_trip_with_control_strings(spark):
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<\\|im_start|>", r"<\\\|im_end|> é", "", None]
     turns = spark.createDataFrame([(1, k, "assistant", text) for k, text in enumerate(texts)], "conv_id long, turn long, role string, text string")
