@@ -63,25 +63,28 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     )
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, labelled: DataFrame | None = None, rules: list[tuple[str, str, str]] = RULES,
+    support: float = SUPPORT, confidence: float = CONFIDENCE,
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (block or allow) to every row.
 
-    The longest given rule that fits decides. Addresses that a rule blocks are
-    the labelled ones: token combinations that hardly occur outside them block
-    further addresses, and whatever is left is allowed. ``url`` may be null or repeat;
-    columns with the name of an added one are replaced, all others stay.
+    The longest given rule that fits decides. Where none fits, token
+    combinations that hardly occur outside the blocked ones of the ``labelled``
+    addresses (url, blocked) block a page, and whatever is left is allowed.
+    Without labelled addresses only the given rules block. ``url`` may be null or
+    repeat; columns with the name of an added one are replaced, all others stay.
     """
-    pages = with_address(pages).withColumns({"rule": rule_column(rules), "verdict": rule_column(rules, 0), "_tokens": _tokens()})
-    sets = stored(pages.groupBy("_tokens", "verdict").count().withColumnRenamed("_tokens", "tokens"))
-    # Each address counts once in the mining, however often its tokens repeat.
-    labelled = sets.select(
-        "tokens", F.coalesce(F.col("verdict") == "block", F.lit(False)).alias("blocked"), F.explode(F.sequence(F.lit(1).cast("long"), "count"))
-    )
-    if labelled.isEmpty():
-        return pages.withColumn("verdict", F.lit("allow")).drop("_tokens")
+    pages = with_address(pages).withColumns({"rule": rule_column(rules), "verdict": rule_column(rules, 0)})
+    if labelled is not None:
+        labelled = stored(with_address(labelled.where("blocked is not null")).select(_tokens().alias("tokens"), "blocked"))
+    if labelled is None or labelled.isEmpty():
+        return pages.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
+    pages = pages.withColumn("_tokens", _tokens())
     mined = mine_rules(labelled, support, confidence).select(F.col("tokens").alias("needed"), F.col("rarest").alias("token"))
     blocked = (
-        sets.where("verdict is null").select("tokens", F.explode("tokens").alias("token")).join(mined, "token")
+        pages.where("verdict is null").select(F.col("_tokens").alias("tokens")).distinct()
+        .select("tokens", F.explode("tokens").alias("token")).join(mined, "token")
         .where(F.size(F.array_except("needed", "tokens")) == 0).select(F.col("tokens").alias("_tokens"), F.lit("block").alias("_mined")).distinct()
     )
     return pages.join(blocked, "_tokens", "left").withColumn("verdict", F.coalesce("verdict", "_mined", F.lit("allow"))).drop("_tokens", "_mined")
