@@ -137,6 +137,23 @@ def batch_sizes(staged: DataFrame) -> dict[dt.date, int]:
     return dict(sorted((r[0], int(r[1])) for r in rows))
 
 
+@dataclass(frozen=True)
+class StagedBatch:
+    """How many rows a batch has, and a digest of their values that doesn't depend on their order."""
+
+    rows: int = 0
+    digest: int = 0
+
+
+def staged_batches(staged: DataFrame) -> dict[dt.date, StagedBatch]:
+    """Size and digest of each staged batch, ascending by date."""
+    # The hash passes over NULLs, so where they stand is hashed too.
+    values = F.xxhash64(*staged.columns, *(F.col(c).isNull() for c in staged.columns)).cast("decimal(38,0)")
+    rows = (staged.where(F.col("load_date").isNotNull()).groupBy("load_date")
+            .agg(F.count(F.lit(1)), F.sum(values)).collect())
+    return {d: StagedBatch(int(n), int(total) % 2**63) for d, n, total in sorted(rows, key=lambda r: r[0])}
+
+
 def load_dates(staged: DataFrame) -> list[dt.date]:
     """Distinct load dates of a staging table, ascending (one value per batch)."""
     return list(batch_sizes(staged))

@@ -4,7 +4,7 @@ A runner starts from the last committed state of its table, so calling it
 again after a stop resumes with the first uncommitted batch, and calling it
 after new batches were staged applies just those. Each batch writes its new
 state, the rows it set aside and its log to fresh directories, then commits.
-A batch staged after later ones were applied, or whose number of rows has
+A batch staged after later ones were applied, or whose rows have
 changed since, makes the runner go back and apply it and all later ones again,
 so the result is always that of the staged batches in order.
 """
@@ -22,7 +22,7 @@ from dimvault.operators.batches import prepare_batch
 from dimvault.operators.scd1 import Audit, scd1_merge
 from dimvault.operators.scd2 import scd2_merge, split_versions, version_columns
 from dimvault.operators.spec import DimensionSpec
-from dimvault.plans.publish import StopRequested, Warehouse, batch_sizes
+from dimvault.plans.publish import StagedBatch, StopRequested, Warehouse, staged_batches
 
 StopHook = Callable[[str, dt.date], bool]
 
@@ -72,17 +72,24 @@ def _rows_and_new(current: DataFrame, sk: str | None, max_sk: int) -> tuple[int,
     return int(row["rows"]), int(row["new"])
 
 
-def stale_from(wh: Warehouse, table: str, sizes: dict[dt.date, int], used_until: dt.date | None = None) -> dt.date | None:
-    """The first load date of ``sizes`` (staged rows by date) that came late or has changed since it was applied.
+def stale_from(wh: Warehouse, table: str, batches: dict[dt.date, StagedBatch], used_until: dt.date | None = None) -> dt.date | None:
+    """The first load date of ``batches`` that came late or has changed since it was applied.
 
     ``used_until``: the last load date for which another table has already read this one.
     """
-    applied = {c.load_date: c.stats["staged"] for c in wh.history(table) if c.load_date}
+    applied = {c.load_date: c.stats for c in wh.history(table) if c.load_date}
     newest = max([*applied, *([used_until] if used_until else [])], default=dt.date.min)
-    return min((d for d, n in sizes.items() if applied.get(d, n) != n or (d not in applied and d <= newest)), default=None)
 
+    def stale(d: dt.date, batch: StagedBatch) -> bool:
+        if d not in applied:
+            return d <= newest
+        # Commits of earlier versions hold no digest; for them the number of rows decides.
+        return (applied[d]["staged"], applied[d].get("digest", batch.digest)) != (batch.rows, batch.digest)
 
-def go_back(wh: Warehouse, sizes: dict[str, dict[dt.date, int]], d: dt.date) -> None:
+    return min((d for d, batch in batches.items() if stale(d, batch)), default=None)
+
+
+def go_back(wh: Warehouse, sizes: dict[str, dict[dt.date, StagedBatch]], d: dt.date) -> None:
     """Rewind the tables of ``sizes`` to before ``d``; refused if a batch to apply again is no longer staged."""
     applied = {t: [c.load_date for c in wh.history(t) if c.load_date and c.load_date >= d] for t in sizes}
     for table, dates in applied.items():
@@ -107,7 +114,7 @@ def init_type2(wh: Warehouse, table: str, spec: DimensionSpec, seed: DataFrame |
 
 
 def type2_batch(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFrame, d: dt.date,
-                staged_rows: int, close_missing: bool = False) -> None:
+                size: StagedBatch, close_missing: bool = False) -> None:
     """Apply and publish one batch of a Type 2 dimension."""
     schema = versions_schema(spec)
     state = wh.latest(table)
@@ -115,7 +122,7 @@ def type2_batch(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFram
     batch_rows = staged.where(F.col("load_date") == F.lit(d))
     batch = prepare_batch(batch_rows, spec.key, spec.attrs)
     present = batch_rows.select(spec.key).where(F.col(spec.key).isNotNull()).distinct() if close_missing else None
-    step = scd2_merge(current, batch.accepted, spec, d, state.stats["max_sk"], staged_rows, present=present)
+    step = scd2_merge(current, batch.accepted, spec, d, state.stats["max_sk"], size.rows, present=present)
     rejects = batch.rejected.select(F.lit(d).alias("load_date"), spec.key, *spec.attrs, "reason")
     # Closed versions never change: they are appended as this batch's history
     # part, and only the current set is rewritten.
@@ -126,19 +133,19 @@ def type2_batch(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFram
     }
     batch.release()
     rows, opened = _rows_and_new(wh.read(outputs["current"], versions_schema(spec)), spec.sk, state.stats["max_sk"])
-    wh.commit(table, d, outputs, {"max_sk": state.stats["max_sk"] + opened, "opened": opened, "rows": rows, "staged": staged_rows})
+    wh.commit(table, d, outputs, {"max_sk": state.stats["max_sk"] + opened, "opened": opened, "rows": rows, "staged": size.rows, "digest": size.digest})
 
 
 def run_type2(wh: Warehouse, table: str, spec: DimensionSpec, staged: DataFrame,
               seed: DataFrame | None = None, close_missing: bool = False,
               stop: StopHook | None = None, dates: list[dt.date] | None = None) -> None:
     init_type2(wh, table, spec, seed)
-    sizes = batch_sizes(staged)
+    sizes = staged_batches(staged)
     if stale := stale_from(wh, table, sizes):
         go_back(wh, {table: sizes}, stale)
     for d in dates if dates is not None else sizes:
         if wh.find(table, d) is None:
-            type2_batch(wh, table, spec, staged, d, sizes.get(d, 0), close_missing)
+            type2_batch(wh, table, spec, staged, d, sizes.get(d, StagedBatch()), close_missing)
         _stop(stop, table, d)
 
 
@@ -178,13 +185,13 @@ def check_key(df: DataFrame, key: str) -> None:
 
 
 def type1_batch(wh: Warehouse, table: str, spec: DimensionSpec, schema: T.StructType, staged: DataFrame,
-                d: dt.date, staged_rows: int, stamp: Column | None, audit: Audit | None, compare: bool,
+                d: dt.date, size: StagedBatch, stamp: Column | None, audit: Audit | None, compare: bool,
                 validate: bool = False) -> None:
     state = wh.latest(table)
     dim = wh.read(state.outputs["current"], schema)
     batch = prepare_batch(staged.where(F.col("load_date") == F.lit(d)), spec.key, spec.attrs)
     step = scd1_merge(dim, batch.accepted, spec, stamp=stamp, audit=audit, max_sk=state.stats["max_sk"],
-                      compare=compare, accepted_rows=staged_rows)
+                      compare=compare, accepted_rows=size.rows)
     rejects = batch.rejected.select(F.lit(d).alias("load_date"), spec.key, *spec.attrs, "reason")
     log = step.log.select(F.lit(d).alias("load_date"), spec.key, "action")
     outputs = {
@@ -196,7 +203,7 @@ def type1_batch(wh: Warehouse, table: str, spec: DimensionSpec, schema: T.Struct
     if validate:
         check_key(wh.read(outputs["current"], schema), spec.key)
     rows, inserted = _rows_and_new(wh.read(outputs["current"], schema), spec.sk, state.stats["max_sk"])
-    stats = {"max_sk": state.stats["max_sk"] + inserted, "inserted": inserted, "rows": rows, "staged": staged_rows}
+    stats = {"max_sk": state.stats["max_sk"] + inserted, "inserted": inserted, "rows": rows, "staged": size.rows, "digest": size.digest}
     wh.commit(table, d, outputs, stats)
 
 
@@ -206,11 +213,11 @@ def run_type1(wh: Warehouse, table: str, spec: DimensionSpec, schema: T.StructTy
               dates: list[dt.date] | None = None, validate: bool = False) -> None:
     """Apply every batch to a Type 1 dimension of the given schema, from ``base`` (or empty)."""
     init_type1(wh, table, spec, base if base is not None else wh.spark.createDataFrame([], schema))
-    sizes = batch_sizes(staged)
+    sizes = staged_batches(staged)
     if stale := stale_from(wh, table, sizes):
         go_back(wh, {table: sizes}, stale)
     for d in dates if dates is not None else sizes:
         if wh.find(table, d) is None:
-            type1_batch(wh, table, spec, schema, staged, d, sizes.get(d, 0), stamp(d) if stamp else None,
+            type1_batch(wh, table, spec, schema, staged, d, sizes.get(d, StagedBatch()), stamp(d) if stamp else None,
                         audit, compare, validate)
         _stop(stop, table, d)

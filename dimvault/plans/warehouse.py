@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dimvault.operators.facts import fact_load
 from dimvault.operators.spec import RETAIL_CUSTOMER, RETAIL_PRODUCT, RETAIL_STORE
-from dimvault.plans.publish import StopRequested, Warehouse, batch_sizes
+from dimvault.plans.publish import StagedBatch, StopRequested, Warehouse, staged_batches
 from dimvault.plans.runner import (
     go_back,
     init_type1,
@@ -82,7 +82,7 @@ def _stop(stop, table: str, d: dt.date) -> None:
         raise StopRequested(f"stopped after {table} {d}")
 
 
-def facts_batch(wh: Warehouse, sales: DataFrame, d: dt.date, staged_rows: int) -> None:
+def facts_batch(wh: Warehouse, sales: DataFrame, d: dt.date, size: StagedBatch) -> None:
     """Resolve and append one batch of sales against the dimensions as now published."""
     state = wh.latest("facts")
     customers = type2_current(wh, "customers", RETAIL_CUSTOMER)
@@ -95,7 +95,7 @@ def facts_batch(wh: Warehouse, sales: DataFrame, d: dt.date, staged_rows: int) -
     outputs = {"facts": wh.write(step.facts, "facts", f"facts-{d}"),
                "dropped": wh.write(step.dropped, "facts", f"dropped-{d}")}
     loaded = wh.read(outputs["facts"], FACT_SCHEMA).count()
-    wh.commit("facts", d, outputs, {"max_sale_id": state.stats["max_sale_id"] + loaded, "loaded": loaded, "staged": staged_rows})
+    wh.commit("facts", d, outputs, {"max_sale_id": state.stats["max_sale_id"] + loaded, "loaded": loaded, "staged": size.rows, "digest": size.digest})
 
 
 @dataclass
@@ -127,8 +127,8 @@ def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop
     init_type1(wh, "products", RETAIL_PRODUCT, spark.createDataFrame([], PRODUCT_SCHEMA))
     if wh.find("facts", None) is None:
         wh.commit("facts", None, {}, {"max_sale_id": 0})
-    sizes = {"customers": batch_sizes(customers), "products": batch_sizes(products),
-             "stores": batch_sizes(stores), "facts": batch_sizes(sales)}
+    sizes = {"customers": staged_batches(customers), "products": staged_batches(products),
+             "stores": staged_batches(stores), "facts": staged_batches(sales)}
     facts = wh.latest("facts").load_date
     stale = [d for t, s in sizes.items() if (d := stale_from(wh, t, s, None if t == "facts" else facts))]
     if stale:  # facts hold keys of all dimensions, so the tables go back together

@@ -134,6 +134,20 @@ def test_late_and_grown_batches_give_the_result_of_the_staged_order(fresh):
         run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, late, "stg_customers"))
 
 
+def test_corrected_batch_of_the_same_size_is_applied_again(fresh):
+    cols = versions_schema(CUSTOMER_SCD2).fieldNames()
+    wh = Warehouse(fresh, shared_folder(fresh) + "/corrected")
+    rows = [r for r in customers_rows() if r["load_date"] in (D1, D2)]
+    corrected = [dict(r, city="Turin") if (r["load_date"], r["customer_id"]) == (D1, 1) else r for r in rows]
+    for staged in (rows, corrected):
+        run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, staged, "stg_customers"))
+        got = as_rows([r.asDict() for r in type2_versions(wh, "customers", CUSTOMER_SCD2).collect()], cols)
+        assert got == as_rows(brute_force.type2(CUSTOMER_SCD2, [], staged), cols)
+    commits = len(wh.commits())
+    run_type2(wh, "customers", CUSTOMER_SCD2, staged_df(fresh, corrected[::-1], "stg_customers"))
+    assert len(wh.commits()) == commits  # the order of rows is no change
+
+
 def product_rows():
     p = decimal.Decimal
     # Invented products covering NULL and zero prices and case-only restatements.
