@@ -1,24 +1,15 @@
-"""Type 1 merges of one batch: overwrite in place, insert new keys, keep no history.
+"""Type 1 loads: what they stamp on rows, and what they report of their actions.
 
-``scd1_merge`` overwrites a row only when the staged row is not equal to it
-under the dimension's comparison rules, and then writes the raw staged values,
-NULLs included. ``overwrite_merge`` overwrites every matched row with no
-change test. Both insert staged keys the dimension lacks and leave unstaged
-keys alone. The action log of the batch is a projection of the same join.
+A Type 1 load overwrites a row in place and inserts new keys; it keeps no history.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimvault.operators.joins import broadcast_if_small
-from dimvault.operators.keys import assign_sequence
-from dimvault.operators.spec import NEW, DimensionSpec
-
-_STAGED = "_staged"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 
@@ -31,51 +22,6 @@ class Audit:
     modified: str
 
 
-@dataclass
-class Scd1Step:
-    dimension: DataFrame  # the dimension after the batch
-    log: DataFrame        # key, action: one row per inserted or updated key
-    matched: DataFrame    # keys of the batch already present in the dimension
-    inserted: DataFrame   # rows this batch inserted
-
-
-def scd1_merge(dim: DataFrame, accepted: DataFrame, spec: DimensionSpec, stamp: Column | None = None,
-               audit: Audit | None = None, max_sk: int = 0, compare: bool = True,
-               accepted_rows: int | None = None) -> Scd1Step:
-    """Apply one prepared batch (one row per key) to a Type 1 dimension.
-
-    ``compare=False`` overwrites every matched row whatever it holds.
-    ``stamp`` is the value of the audit columns for this batch.
-    """
-    staged = accepted.select(spec.key, *spec.staged_columns(), F.lit(True).alias(_STAGED))
-    joined = dim.join(broadcast_if_small(staged, accepted_rows), spec.key, "left")
-    matched = F.coalesce(F.col(_STAGED), F.lit(False))
-    update = matched & ~spec.equal_to_staged() if compare else matched
-
-    out = []
-    for c in dim.columns:
-        if c in spec.attrs:
-            out.append(F.when(update, F.col(NEW + c)).otherwise(F.col(c)).alias(c))
-        elif audit is not None and c == audit.modified:
-            out.append(F.when(update, stamp).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    updated = joined.select(out)
-
-    present = joined.where(matched).select(spec.key)
-    new_rows = accepted.join(present, spec.key, "left_anti")
-    if spec.sk is not None:
-        new_rows = assign_sequence(new_rows, [spec.key], max_sk, spec.sk)
-    if audit is not None:
-        new_rows = new_rows.withColumn(audit.created, stamp).withColumn(audit.modified, stamp)
-    inserted = new_rows.select(dim.columns)
-
-    log = joined.where(update).select(spec.key, F.lit(UPDATE).alias("action")).unionByName(
-        new_rows.select(spec.key, F.lit(INSERT).alias("action"))
-    )
-    return Scd1Step(dimension=updated.unionByName(inserted), log=log, matched=present, inserted=inserted)
-
-
 def action_summary(log: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Rows affected per action; an action that did not occur has no row."""
     by = by or []

@@ -68,6 +68,14 @@ def scd2_customer_load_restart(spark: SparkSession, folder: str) -> DataFrame:
                              spark, folder)
 
 
+def customer_backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded Type 2 customers brought up to date in one run with every batch that is waiting.
+
+    The result doesn't depend on how the batches are divided into runs.
+    """
+    return customer_history(spark, folder, job="customer_backfill")
+
+
 def scd2_customer_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """First load of an empty Type 2 customer dimension from the earliest staged batch."""
     staged = read_declared(spark, folder, "stg_customers")
@@ -77,9 +85,10 @@ def scd2_customer_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     return type2_versions(wh, "customers", CUSTOMER_SCD2)
 
 
-def customer_load_commits(spark: SparkSession, folder: str) -> Warehouse:
-    customer_history(spark, folder)
-    return warehouse(spark, "customer_scd2", folder)
+def published_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded Type 2 customers as last published, for reports; they are loaded only if they never were."""
+    wh = warehouse(spark, "customer_scd2", folder)
+    return type2_versions(wh, "customers", CUSTOMER_SCD2) if wh.applied("customers") else customer_history(spark, folder)
 
 
 # -- Type 2 products (empty start) ----------------------------------------------
@@ -95,9 +104,15 @@ def scd2_product_load(spark: SparkSession, folder: str) -> DataFrame:
     return product_history(spark, folder)
 
 
+def published_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The Type 2 products as last published, for reports; they are loaded only if they never were."""
+    wh = warehouse(spark, "product_scd2", folder)
+    return type2_versions(wh, "products", PRODUCT_SCD2) if wh.applied("products") else product_history(spark, folder)
+
+
 def current_products(spark: SparkSession, folder: str) -> DataFrame:
     """The active version of each product in the Type 2 product history."""
-    return product_history(spark, folder).where(F.col("is_current"))
+    return published_products(spark, folder).where(F.col("is_current"))
 
 
 # -- Type 1 products (seeded, audited) ------------------------------------------
@@ -120,7 +135,7 @@ def product_scd1_warehouse(spark: SparkSession, folder: str, stop=None, cleaned:
         staged = clean_products(staged)
     run_type1(wh, "products", PRODUCT_SCD1, PRODUCT_DIM_SCHEMA, staged,
               base=read_declared(spark, folder, "dim_products_seed"),
-              stamp=lambda d: batch_timestamp(F.lit(d)), audit=PRODUCT_AUDIT,
+              stamp=batch_timestamp, audit=PRODUCT_AUDIT,
               validate=True, stop=stop)
     return wh
 
@@ -144,9 +159,15 @@ def scd1_product_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return resume_after_stop(job, spark, folder)
 
 
+def published_product_scd1(spark: SparkSession, folder: str) -> Warehouse:
+    """The audited Type 1 products as last published, for reports; they are loaded only if they never were."""
+    wh = warehouse(spark, "product_scd1", folder)
+    return wh if wh.applied("products") else product_scd1_warehouse(spark, folder)
+
+
 def scd1_product_action_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, each product inserted or updated by the Type 1 load and which action it was."""
-    wh = product_scd1_warehouse(spark, folder)
+    wh = published_product_scd1(spark, folder)
     return wh.read_output("products", "log", log_schema(PRODUCT_SCD1))
 
 
@@ -157,13 +178,13 @@ def scd1_product_action_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd1_product_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Staged product rows the Type 1 load set aside, with the reason."""
-    wh = product_scd1_warehouse(spark, folder)
+    wh = published_product_scd1(spark, folder)
     return wh.read_output("products", "rejects", rejects_schema(PRODUCT_SCD1))
 
 
 def product_dimension_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The Type 1 product dimension by ascending business key, with each row's position."""
-    dim = scd1_product_load(spark, folder)
+    dim = published_product_scd1(spark, folder).read_latest("products", "current", PRODUCT_DIM_SCHEMA)
     numbered = assign_sequence(dim, ["product_id"], 0, "position")
     return numbered.select("position", *PRODUCT_DIM_SCHEMA.fieldNames()).orderBy("product_id")
 
@@ -180,7 +201,7 @@ def scd1_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """A Type 1 customer dimension kept from all staged batches: overwrite on change, no history."""
     wh = warehouse(spark, "customer_scd1", folder)
     run_type1(wh, "customers", CUSTOMER_SCD1, CUSTOMER_SCD1_SCHEMA, read_declared(spark, folder, "stg_customers"),
-              stamp=lambda d: F.lit(d), audit=Audit("created_on", "modified_on"))
+              stamp=lambda d: d, audit=Audit("created_on", "modified_on"))
     return wh.read_latest("customers", "current", CUSTOMER_SCD1_SCHEMA)
 
 

@@ -11,8 +11,8 @@ from dimvault.functions.amounts import line_amount
 from dimvault.functions.text import text_equal
 from dimvault.operators.asof import pick_versions
 from dimvault.operators.spec import CUSTOMER_SCD2
-from dimvault.plans.dimensions import customer_history, customer_load_commits, product_history, warehouse
-from dimvault.plans.publish import batch_sizes
+from dimvault.plans.dimensions import published_customers, published_products, warehouse
+from dimvault.plans.publish import Commit
 from dimvault.plans.retail import retail
 from dimvault.plans.runner import type2_closed, versions_schema
 from dimvault.sources.staging import read_declared
@@ -112,7 +112,7 @@ def product_change_detection_null_aware(spark: SparkSession, folder: str) -> Dat
 # -- history of the Type 2 customer load ------------------------------------------------------
 def customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's versions in order, numbered from the oldest."""
-    versions = customer_history(spark, folder)
+    versions = published_customers(spark, folder)
     w = Window.partitionBy("customer_id").orderBy("start_date", "customer_sk")
     return (versions.withColumn("version_no", F.row_number().over(w))
             .select("customer_id", "version_no", "customer_sk", *CUSTOMER_ATTRS, "start_date", "end_date",
@@ -139,14 +139,14 @@ def versions_as_of(versions: DataFrame, day: dt.date) -> DataFrame:
 
 def customers_as_of(spark: SparkSession, folder: str, day: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The customer dimension as it stood on ``day``: every version valid then, whatever its flag."""
-    return versions_as_of(customer_history(spark, folder), day).select(
+    return versions_as_of(published_customers(spark, folder), day).select(
         "customer_sk", "customer_id", *CUSTOMER_ATTRS, "start_date", "end_date")
 
 
 def customer_changes_between(spark: SparkSession, folder: str, d1: dt.date = dt.date(2025, 2, 1),
                              d2: dt.date = dt.date(2025, 4, 30)) -> DataFrame:
     """Customers that appeared, or whose name, city or email changed, between two days."""
-    versions = customer_history(spark, folder)
+    versions = published_customers(spark, folder)
 
     def state(day, prefix):
         snap = _latest_per_key(versions_as_of(versions, day).where(F.col("customer_id").isNotNull()),
@@ -164,26 +164,19 @@ def customer_changes_between(spark: SparkSession, folder: str, d1: dt.date = dt.
         "customer_id", "change", "old_city", "new_city", "old_email", "new_email", "old_full_name", "new_full_name")
 
 
-def _closed_by_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, int]:
-    """(versions closed per batch tagged with load_date, all versions, largest seeded key)."""
-    wh = customer_load_commits(spark, folder)
-    commits = wh.history("customers")
-    closed = None
-    for c in commits[1:]:
-        part = type2_closed(wh, CUSTOMER_SCD2, c).withColumn("load_date", F.lit(c.load_date))
-        closed = part if closed is None else closed.unionByName(part)
-    if closed is None:
-        closed = spark.createDataFrame([], versions_schema(CUSTOMER_SCD2)).withColumn(
-            "load_date", F.lit(None).cast("date"))
-    return closed, customer_history(spark, folder), commits[0].stats["max_sk"]
+def _closed_by_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Commit]:
+    """(versions closed by batches, with their load_date; all versions; the state before the first batch)."""
+    versions = published_customers(spark, folder)
+    wh = warehouse(spark, "customer_scd2", folder)
+    return type2_closed(wh, "customers", CUSTOMER_SCD2), versions, wh.find("customers", None)
 
 
 def customer_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the customers whose version it closed and replaced, and which columns changed."""
-    closed, versions, seed_max = _closed_by_batch(spark, folder)
+    closed, versions, seed = _closed_by_batch(spark, folder)
     last_closed = closed.groupBy("load_date", "customer_id").agg(
         F.max_by(F.struct(*CUSTOMER_ATTRS), F.struct("start_date", "customer_sk")).alias("_old"))
-    opened = versions.where(F.col("customer_sk") > F.lit(seed_max)).select(
+    opened = versions.where(F.col("customer_sk") > F.lit(seed.stats["max_sk"])).select(
         F.col("start_date").alias("load_date"), "customer_id", *CUSTOMER_ATTRS)
     j = last_closed.join(opened, ["load_date", "customer_id"])
     return j.select("load_date", "customer_id",
@@ -193,7 +186,7 @@ def customer_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_city_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Moves between cities over the whole customer history: consecutive versions whose city differs."""
-    versions = customer_history(spark, folder)
+    versions = published_customers(spark, folder)
     w = Window.partitionBy("customer_id").orderBy("start_date", "customer_sk")
     moves = versions.select("customer_id", F.lag("city").over(w).alias("from_city"), F.col("city").alias("to_city"),
                             F.lag("customer_sk").over(w).alias("_prev"))
@@ -203,13 +196,11 @@ def customer_city_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_growth_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension's size after each batch: versions opened, closed, total and current."""
-    closed, versions, seed_max = _closed_by_batch(spark, folder)
-    seed = read_declared(spark, folder, "dim_customers_seed")
-    seed_counts = seed.agg(F.count(F.lit(1)).alias("t"),
-                           F.sum(F.col("is_current").eqNullSafe(F.lit(True)).cast("int")).alias("c")).first()
-    dates = spark.createDataFrame([(d,) for d in batch_sizes(read_declared(spark, folder, "stg_customers"))],
-                                  "load_date date")
-    opened = (versions.where(F.col("customer_sk") > F.lit(seed_max)).groupBy(F.col("start_date").alias("load_date"))
+    closed, versions, seed = _closed_by_batch(spark, folder)
+    wh = warehouse(spark, "customer_scd2", folder)
+    closed_before = wh.read(seed.outputs["history"], versions_schema(CUSTOMER_SCD2)).count()
+    dates = spark.createDataFrame([(d,) for d in wh.applied("customers")], "load_date date")
+    opened = (versions.where(F.col("customer_sk") > F.lit(seed.stats["max_sk"])).groupBy(F.col("start_date").alias("load_date"))
               .agg(F.count(F.lit(1)).alias("opened")))
     closed_n = closed.groupBy("load_date").agg(F.count(F.lit(1)).alias("closed"))
     per = (dates.join(opened, "load_date", "left").join(closed_n, "load_date", "left")
@@ -219,15 +210,15 @@ def dimension_growth_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     run = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
     return per.select(
         "load_date", "opened", "closed",
-        (F.lit(int(seed_counts["t"])) + F.sum("opened").over(run)).alias("total_versions"),
-        (F.lit(int(seed_counts["c"] or 0)) + F.sum("opened").over(run) - F.sum("closed").over(run)).alias("current_rows"),
+        (F.lit(seed.stats["rows"] + closed_before) + F.sum("opened").over(run)).alias("total_versions"),
+        (F.lit(seed.stats["rows"]) + F.sum("opened").over(run) - F.sum("closed").over(run)).alias("current_rows"),
     )
 
 
 # -- price periods of the Type 2 product load ----------------------------------------------
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Price periods per product: consecutive versions with the same price merged into one."""
-    versions = product_history(spark, folder)
+    versions = published_products(spark, folder)
     w = Window.partitionBy("product_id").orderBy("start_date", "product_sk")
     starts = versions.withColumn(
         "_new", F.when(F.lag("product_sk").over(w).isNull(), 1)
@@ -259,8 +250,8 @@ def asof_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_declared(spark, folder, "stg_sales").where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
         & F.col("sale_date").isNotNull())
-    customers = customer_history(spark, folder)
-    products = product_history(spark, folder)
+    customers = published_customers(spark, folder)
+    products = published_products(spark, folder)
     stores = retail(spark, folder).stores()
     c = pick_versions(sales, customers, "customer_id", "sale_date", "customer_sk")
     p = pick_versions(sales, products, "product_id", "sale_date", "product_sk", carry=["price"])

@@ -1,8 +1,8 @@
-"""Publishing tables batch by batch, all or nothing, with a durable commit log.
+"""Publishing tables all or nothing, with a durable commit log.
 
-Every output of a batch is written to a directory of its own that no other
+A run applies one or more batches. Every output of it is written to a directory of its own that no other
 write touches; only then is one commit record appended to ``_commits``. A
-reader follows the commit records, so a batch that failed or was stopped
+reader follows the commit records, so a run that failed or was stopped
 half way is simply not there, and a rerun finds the committed batches and
 skips them. Nothing is ever overwritten or removed: a stopped attempt leaves
 only unreferenced directories behind. A rewind record takes the batches from
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,16 +30,35 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 #: Version of the load rules, kept with every commit.
-RULES = 2
+RULES = 3
+
+
+@dataclass(frozen=True)
+class StagedBatch:
+    """How many rows a batch has, and a digest of their values that doesn't depend on their order."""
+
+    rows: int = 0
+    digest: int = 0
 
 
 @dataclass(frozen=True)
 class Commit:
     table: str
-    load_date: dt.date | None  # None for the state before the first batch
+    load_date: dt.date | None  # of the last batch applied; None for the state before the first one
     outputs: dict[str, str]
     stats: dict[str, int]
 
+    @property
+    def batches(self) -> dict[dt.date, StagedBatch]:
+        """The batches that this commit applied, by load date."""
+        dates = [key.removeprefix("staged ") for key in self.stats if key.startswith("staged ")]
+        return {dt.date.fromisoformat(d): StagedBatch(self.stats[f"staged {d}"], self.stats[f"digest {d}"]) for d in sorted(dates)}
+
+
+def batch_stats(batches: dict[dt.date, StagedBatch]) -> dict[str, int]:
+    """What a commit records of the batches that it applied."""
+    return {f"staged {d}": b.rows for d, b in batches.items()} | {f"digest {d}": b.digest for d, b in batches.items()}
+
 
 class Warehouse:
     """The published tables of one job under one root folder."""
@@ -69,18 +89,24 @@ class Warehouse:
             if c.table == f"{table}:rewind":
                 found = {d: kept for d, kept in found.items() if d is None or d < c.load_date}
             elif c.table == table:
-                found.setdefault(c.load_date, c)
+                found[c.load_date] = c
         return found
 
     def find(self, table: str, load_date: dt.date | None) -> Commit | None:
-        return self._standing(table).get(load_date)
+        """The commit that ends with ``load_date`` or applied its batch among others."""
+        standing = self._standing(table)
+        return standing.get(load_date) or next((c for c in standing.values() if load_date in c.batches), None)
+
+    def applied(self, table: str) -> dict[dt.date, StagedBatch]:
+        """The batches that make up ``table``, as they were when they were applied."""
+        return {d: batch for c in self.history(table) for d, batch in c.batches.items()}
 
     def rewind(self, table: str, load_date: dt.date) -> None:
         """Take the batches from ``load_date`` on out of ``table``; their files stay."""
         self.commit(f"{table}:rewind", load_date, {}, {})
 
     def history(self, table: str) -> list[Commit]:
-        """Commits of ``table`` in load order, the initial state first; one per load date."""
+        """Commits of ``table`` in load order, the initial state first."""
         return sorted(self._standing(table).values(), key=lambda c: (c.load_date is not None, c.load_date or dt.date.min))
 
     def latest(self, table: str) -> Commit | None:
@@ -106,6 +132,10 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def stored(self, df: DataFrame, table: str, part: str) -> DataFrame:
+        """``df`` written to a fresh directory and read back, for steps that use it more than once."""
+        return self.read(self.write(df, table, part), df.schema)
+
     def read(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
@@ -137,18 +167,10 @@ def batch_sizes(staged: DataFrame) -> dict[dt.date, int]:
     return dict(sorted((r[0], int(r[1])) for r in rows))
 
 
-@dataclass(frozen=True)
-class StagedBatch:
-    """How many rows a batch has, and a digest of their values that doesn't depend on their order."""
-
-    rows: int = 0
-    digest: int = 0
-
-
-def staged_batches(staged: DataFrame) -> dict[dt.date, StagedBatch]:
-    """Size and digest of each staged batch, ascending by date."""
+def staged_batches(staged: DataFrame, columns: Iterable[str]) -> dict[dt.date, StagedBatch]:
+    """Size and digest, over the columns that a load uses, of each staged batch, ascending by date."""
     # The hash passes over NULLs, so where they stand is hashed too.
-    values = F.xxhash64(*staged.columns, *(F.col(c).isNull() for c in staged.columns)).cast("decimal(38,0)")
+    values = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(38,0)")
     rows = (staged.where(F.col("load_date").isNotNull()).groupBy("load_date")
             .agg(F.count(F.lit(1)), F.sum(values)).collect())
     return {d: StagedBatch(int(n), int(total) % 2**63) for d, n, total in sorted(rows, key=lambda r: r[0])}

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from dimvault.functions.dates import month_start
 from dimvault.operators.facts import FACT_COLUMNS
-from dimvault.plans.publish import StopRequested
-from dimvault.plans.warehouse import RetailWarehouse, batch_report, run_retail
-from dimvault.sources.staging import read_declared
-from dimvault.plans.publish import batch_sizes
+from dimvault.plans.publish import StopRequested, Warehouse
+from dimvault.plans.warehouse import TABLES, RetailWarehouse, batch_report, run_retail
+from dimvault.session import warehouse_root
 
 VERSION_COLUMNS_CUSTOMER = ["customer_sk", "customer_id", "full_name", "city", "email", "start_date", "end_date",
                             "is_current"]
@@ -24,39 +23,40 @@ VERSION_COLUMNS_STORE = ["store_sk", "store_id", "store_name", "city", "start_da
 
 
 def retail(spark: SparkSession, folder: str) -> RetailWarehouse:
-    return run_retail(spark, folder)
+    """The warehouse as last published, for reports; it is loaded only if it never was."""
+    published = RetailWarehouse(Warehouse(spark, warehouse_root(spark, "retail", folder)))
+    return published if published.loaded() else run_retail(spark, folder)
 
 
 def retail_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of the retail Type 2 customer dimension (closed on the load date)."""
-    return retail(spark, folder).customers().select(VERSION_COLUMNS_CUSTOMER)
+    return run_retail(spark, folder).customers().select(VERSION_COLUMNS_CUSTOMER)
 
 
 def retail_product_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """The retail product dimension: each staged product overwrites its row, new keys inserted."""
-    return retail(spark, folder).products()
+    return run_retail(spark, folder).products()
 
 
 def retail_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of the retail Type 2 store dimension, built from distinct staged rows."""
-    return retail(spark, folder).stores().select(VERSION_COLUMNS_STORE)
+    return run_retail(spark, folder).stores().select(VERSION_COLUMNS_STORE)
 
 
 def retail_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """All sales facts after the last batch, each resolved against the dimensions of its batch."""
-    return retail(spark, folder).facts().select(FACT_COLUMNS)
+    return run_retail(spark, folder).facts().select(FACT_COLUMNS)
 
 
 def retail_dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sales the fact load left out, with the first dimension that failed to match."""
-    return retail(spark, folder).dropped()
+    return run_retail(spark, folder).dropped()
 
 
 def retail_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The whole warehouse load, and what each batch did to each table."""
-    rw = retail(spark, folder)
-    dates = sorted(set().union(*[set(batch_sizes(read_declared(spark, folder, t)))
-                                 for t in ("stg_customers", "stg_products", "stg_stores", "stg_sales")]))
+    rw = run_retail(spark, folder)
+    dates = sorted({d for table in TABLES for d in rw.wh.applied(table)})
     return batch_report(rw, dates)
 
 
@@ -78,10 +78,10 @@ def retail_warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged, loaded and dropped sales per batch; staged always equals loaded plus dropped."""
+    """Staged, loaded and dropped sales per batch; staged, as counted before the load, always equals loaded plus dropped."""
     rw = retail(spark, folder)
-    staged = read_declared(spark, folder, "stg_sales").groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("staged_rows"))
+    counted = [(d, batch.rows) for d, batch in rw.wh.applied("facts").items()]
+    staged = spark.createDataFrame(counted, "load_date date, staged_rows long")
     loaded = rw.facts().groupBy("load_date").agg(F.count(F.lit(1)).alias("loaded_rows"))
     dropped = rw.dropped().groupBy("load_date").agg(F.count(F.lit(1)).alias("dropped_rows"))
     return staged.join(loaded, "load_date", "left").join(dropped, "load_date", "left").select(

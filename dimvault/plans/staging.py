@@ -100,7 +100,7 @@ def staged_batch_for_date(spark: SparkSession, folder: str, d: dt.date | None =
         d = list(batch_sizes(sales))[-1]
     wh = Warehouse(spark, warehouse_root(spark, "sales_staging_area", folder))
     path = wh.write(sales.where(F.col("load_date") == F.lit(d)).select(SALES_BATCH_COLUMNS), "area", f"batch-{d}")
-    wh.commit("area", d, {"current": path}, {})
+    wh.commit("area", None, {"current": path}, {})  # one pointer, whatever the date
     schema = T.StructType([f for f in DECLARED["stg_sales"].fields if f.name in SALES_BATCH_COLUMNS])
     return wh.read(path, schema)
 

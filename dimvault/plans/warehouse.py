@@ -1,12 +1,11 @@
-"""The retail warehouse: three dimensions and the sales fact, loaded batch by batch.
-
-For every load date in order, the batch's customers (Type 2, closed on the
-load date), products (Type 1 overwrite without a change test) and stores
-(Type 2 from distinct rows, closed on the load date) are published first;
-then the batch's sales are resolved against those refreshed dimensions and
-appended. Each table's batch is committed on its own, so a stop between a
-batch's dimensions and its facts resumes with the facts, and a batch's facts
-are never appended twice.
+"""The retail warehouse: three dimensions and the sales fact, brought up to date with all pending batches.
+
+First the batches' customers (Type 2, closed on the load date), products
+(Type 1 overwrite without a change test) and stores (Type 2 from distinct rows,
+closed on the load date) are published; then the sales are resolved, each
+against the dimensions as its own batch left them, and appended. Each table is
+committed on its own, so a stop between the dimensions and the facts resumes
+with the facts, and a batch's facts are never appended twice.
 """
 
 from __future__ import annotations
@@ -18,19 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimvault.operators.facts import fact_load
+from dimvault.operators.facts import FACT_COLUMNS, FACT_ORDER, SALE_COLUMNS, resolve_sales
+from dimvault.operators.keys import assign_sequence
+from dimvault.operators.replay import spans
 from dimvault.operators.spec import RETAIL_CUSTOMER, RETAIL_PRODUCT, RETAIL_STORE
-from dimvault.plans.publish import StagedBatch, StopRequested, Warehouse, staged_batches
+from dimvault.plans.publish import StagedBatch, StopRequested, Warehouse, batch_stats, staged_batches
 from dimvault.plans.runner import (
     go_back,
     init_type1,
     init_type2,
     log_schema,
+    pending,
     rejects_schema,
+    rows_of,
+    runs,
     stale_from,
-    type1_batch,
-    type2_batch,
-    type2_current,
+    type1_run,
+    type2_run,
     type2_versions,
 )
 from dimvault.session import warehouse_root
@@ -40,6 +43,7 @@ PRODUCT_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("product_name", T.StringType()),
     T.StructField("category", T.StringType()), T.StructField("price", T.DecimalType(10, 2)),
 ])
+ACCEPTED_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()), *PRODUCT_SCHEMA.fields])
 FACT_SCHEMA = T.StructType([
     T.StructField("load_date", T.DateType()), T.StructField("sale_id", T.LongType()),
     T.StructField("customer_sk", T.LongType()), T.StructField("product_id", T.LongType()),
@@ -53,6 +57,8 @@ DROPPED_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 TABLES = ("customers", "products", "stores", "facts")
+#: Sales that were dropped first and loaded later; the table goes back with the facts.
+RECOVERED = "recovered"
 
 
 class RetailWarehouse:
@@ -61,11 +67,15 @@ class RetailWarehouse:
     def __init__(self, wh: Warehouse):
         self.wh = wh
 
-    def customers(self, upto: dt.date | None = None) -> DataFrame:
-        return type2_versions(self.wh, "customers", RETAIL_CUSTOMER, upto)
+    def loaded(self) -> bool:
+        """Whether the facts of any batch are published."""
+        return bool(self.wh.applied("facts"))
 
-    def stores(self, upto: dt.date | None = None) -> DataFrame:
-        return type2_versions(self.wh, "stores", RETAIL_STORE, upto)
+    def customers(self) -> DataFrame:
+        return type2_versions(self.wh, "customers", RETAIL_CUSTOMER)
+
+    def stores(self) -> DataFrame:
+        return type2_versions(self.wh, "stores", RETAIL_STORE)
 
     def products(self) -> DataFrame:
         return self.wh.read_latest("products", "current", PRODUCT_SCHEMA)
@@ -82,20 +92,25 @@ def _stop(stop, table: str, d: dt.date) -> None:
         raise StopRequested(f"stopped after {table} {d}")
 
 
-def facts_batch(wh: Warehouse, sales: DataFrame, d: dt.date, size: StagedBatch) -> None:
-    """Resolve and append one batch of sales against the dimensions as now published."""
-    state = wh.latest("facts")
-    customers = type2_current(wh, "customers", RETAIL_CUSTOMER)
-    stores = type2_current(wh, "stores", RETAIL_STORE)
-    products = wh.read_latest("products", "current", PRODUCT_SCHEMA)
-    # Row counts of the published current sets, recorded at their commits, bound the broadcasts.
-    sizes = {t: wh.latest(t).stats.get("rows") for t in ("customers", "stores", "products")}
-    step = fact_load(sales.where(F.col("load_date") == F.lit(d)), customers, products, stores,
-                     state.stats["max_sale_id"], sizes)
-    outputs = {"facts": wh.write(step.facts, "facts", f"facts-{d}"),
-               "dropped": wh.write(step.dropped, "facts", f"dropped-{d}")}
+def product_prices(wh: Warehouse) -> DataFrame:
+    """Each product's price by spans of load dates, from every accepted product row."""
+    return spans(wh.read_output("products", "accepted", ACCEPTED_SCHEMA), "product_id", ["price"])
+
+
+def facts_run(wh: Warehouse, sales: DataFrame, batches: dict[dt.date, StagedBatch]) -> None:
+    """Resolve and append the sales of some batches, each against the dimensions as of its own batch."""
+    rw, state, d = RetailWarehouse(wh), wh.latest("facts"), max(batches)
+    needed = F.col("end_date") > F.lit(min(batches))
+    resolved = wh.stored(
+        resolve_sales(rows_of(sales, batches), rw.customers().where(needed), product_prices(wh).where(needed), rw.stores().where(needed)),
+        "facts", "resolved",
+    )
+    numbered = assign_sequence(resolved.where("reason is null").select("load_date", *FACT_ORDER), ["load_date", *FACT_ORDER],
+                               state.stats["max_sale_id"], "sale_id")
+    outputs = {"facts": wh.write(numbered.select("load_date", *FACT_COLUMNS), "facts", f"facts-{d}"),
+               "dropped": wh.write(resolved.where("reason is not null").select(*SALE_COLUMNS, "reason"), "facts", f"dropped-{d}")}
     loaded = wh.read(outputs["facts"], FACT_SCHEMA).count()
-    wh.commit("facts", d, outputs, {"max_sale_id": state.stats["max_sale_id"] + loaded, "loaded": loaded, "staged": size.rows, "digest": size.digest})
+    wh.commit("facts", d, outputs, {"max_sale_id": state.stats["max_sale_id"] + loaded, "loaded": loaded} | batch_stats(batches))
 
 
 @dataclass
@@ -127,27 +142,27 @@ def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop
     init_type1(wh, "products", RETAIL_PRODUCT, spark.createDataFrame([], PRODUCT_SCHEMA))
     if wh.find("facts", None) is None:
         wh.commit("facts", None, {}, {"max_sale_id": 0})
-    sizes = {"customers": staged_batches(customers), "products": staged_batches(products),
-             "stores": staged_batches(stores), "facts": staged_batches(sales)}
+    sizes = {"customers": staged_batches(customers, [RETAIL_CUSTOMER.key, *RETAIL_CUSTOMER.attrs]),
+             "products": staged_batches(products, [RETAIL_PRODUCT.key, *RETAIL_PRODUCT.attrs]),
+             "stores": staged_batches(stores, [RETAIL_STORE.key, *RETAIL_STORE.attrs]),
+             "facts": staged_batches(sales, SALE_COLUMNS[1:])}
     facts = wh.latest("facts").load_date
     stale = [d for t, s in sizes.items() if (d := stale_from(wh, t, s, None if t == "facts" else facts))]
     if stale:  # facts hold keys of all dimensions, so the tables go back together
         go_back(wh, sizes, min(stale))
-    dates = sorted(set().union(*[set(s) for s in sizes.values()]))
-    for d in dates:
-        if d in sizes["customers"] and wh.find("customers", d) is None:
-            type2_batch(wh, "customers", RETAIL_CUSTOMER, customers, d, sizes["customers"][d])
-        _stop(stop, "customers", d)
-        if d in sizes["products"] and wh.find("products", d) is None:
-            type1_batch(wh, "products", RETAIL_PRODUCT, PRODUCT_SCHEMA, products, d, sizes["products"][d],
-                        stamp=None, audit=None, compare=False)
-        _stop(stop, "products", d)
-        if d in sizes["stores"] and wh.find("stores", d) is None:
-            type2_batch(wh, "stores", RETAIL_STORE, stores, d, sizes["stores"][d])
-        _stop(stop, "stores", d)
-        if d in sizes["facts"] and wh.find("facts", d) is None:
-            facts_batch(wh, sales, d, sizes["facts"][d])
-        _stop(stop, "facts", d)
+        if wh.latest(RECOVERED):
+            wh.rewind(RECOVERED, min(stale))
+    apply = {
+        "customers": lambda batches: type2_run(wh, "customers", RETAIL_CUSTOMER, customers, batches),
+        "products": lambda batches: type1_run(wh, "products", RETAIL_PRODUCT, PRODUCT_SCHEMA, products, batches, compare=False),
+        "stores": lambda batches: type2_run(wh, "stores", RETAIL_STORE, stores, batches),
+        "facts": lambda batches: facts_run(wh, sales, batches),
+    }
+    for run in runs(sorted(set().union(*sizes.values())), stop is not None):
+        for table, load in apply.items():
+            if batches := pending(wh, table, sizes[table], run):
+                load(batches)
+            _stop(stop, table, run[-1])
     return RetailWarehouse(wh)
 
 

@@ -45,11 +45,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+#: Layout of the published tables. Each layout has folders of its own, so older tables are never misread.
+LAYOUT = 3
+
+
 def warehouse_root(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job's published tables for one staging source.
 
     The same job over the same staging folder always maps to the same place,
     which is what lets a rerun skip the batches already committed there.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{LAYOUT}:{source}".encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/dimvault/{job}-{tag}"

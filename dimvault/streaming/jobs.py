@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimvault.functions.dates import batch_timestamp
+from dimvault.operators.late import is_late
 from dimvault.operators.scd1 import Audit
 from dimvault.operators.spec import CUSTOMER_SCD2, PRODUCT_SCD1
 from dimvault.plans.dimensions import PRODUCT_DIM_SCHEMA
@@ -58,11 +59,7 @@ class LandingArea:
         """Landed rows with ``late``: whether they arrived at or after the next load date."""
         rows = self.landed(table)
         dates = load_dates(rows) if "loaded_at" in rows.columns else []
-        if len(dates) < 2:
-            return rows.withColumn("late", F.lit(False))
-        following = F.create_map(*(F.lit(d) for pair in zip(dates, dates[1:]) for d in pair))
-        late = F.col("loaded_at") >= batch_timestamp(F.try_element_at(following, F.col("load_date")))
-        return rows.withColumn("late", F.coalesce(late, F.lit(False)))
+        return rows.withColumn("late", is_late(dates))
 
     def apply_landed(self, apply: Apply) -> None:
         """Write the late rows aside and apply the load to all others."""
@@ -117,7 +114,7 @@ def streaming_product_scd1(spark: SparkSession, folder: str) -> DataFrame:
 
     def apply(on_time):
         run_type1(wh, "products", PRODUCT_SCD1, PRODUCT_DIM_SCHEMA, on_time["stg_products"], base=seed,
-                  stamp=lambda d: batch_timestamp(F.lit(d)), audit=Audit("created_at", "modified_at"),
+                  stamp=batch_timestamp, audit=Audit("created_at", "modified_at"),
                   validate=True)
 
     run_stream(spark, folder, "stream_product_scd1", ["stg_products"], apply)

@@ -186,7 +186,7 @@ def test_type1_products_match_rules(fresh):
     base = fresh.createDataFrame([tuple(r[c] for c in cols) for r in seed], PRODUCT_DIM_SCHEMA)
     wh = Warehouse(fresh, shared_folder(fresh) + "/p1")
     run_type1(wh, "products", PRODUCT_SCD1, PRODUCT_DIM_SCHEMA, staged_df(fresh, rows, "stg_products"), base=base,
-              stamp=lambda d: batch_timestamp(F.lit(d)), audit=Audit("created_at", "modified_at"), validate=True)
+              stamp=batch_timestamp, audit=Audit("created_at", "modified_at"), validate=True)
     got = as_rows([r.asDict() for r in wh.read_latest("products", "current", PRODUCT_DIM_SCHEMA).collect()], cols)
 
     def stamp(d):
