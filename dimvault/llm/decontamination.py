@@ -205,10 +205,10 @@ def _shares(share: float):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
-    """(doc_id, item_id, share): the documents that hold a benchmark item, and how much of it.
+    """(doc_id, item_id, share, item_ids): the documents that hold a benchmark item, and how much of it.
 
-    Of benchmark items with the same template only the one with the least id
-    is reported. An item of a few words is held by every document that has
+    Benchmark items with the same template are reported together: ``item_ids``
+    has all of them, ``item_id`` the least. An item of a few words is held by every document that has
     them in a row. Null or empty texts, on either side, match nothing.
     ``doc_id`` and ``item_id`` must be unique; further columns are ignored.
     """
@@ -219,8 +219,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     # One item stands for all of the same template and the same repetitions among its values.
     places = F.transform("values", lambda v: F.array_position("values", v))
     same = items.groupBy("id").agg(F.sum(F.xxhash64("position", "window", places).cast("decimal(38,0)")).alias("template"), F.count("*").alias("n"))
-    items = stored(items.join(same.groupBy("template", "n").agg(F.min("id").alias("id")), "id").select(
-        F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("n").alias("item_windows"),
+    same = stored(same.groupBy("template", "n").agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("item_ids")))
+    items = stored(items.join(same.select("id", F.col("n").alias("item_windows")), "id").select(
+        F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", "item_windows",
         F.col("values").alias("item_values"), "size", "exact",
     ))
     bit = F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -234,7 +235,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
         F.first("item_windows").alias("item_windows"), F.collect_list(F.struct("position", "item_position", "item_values", "values")).alias("matches")
     )
     enough = F.size(F.array_distinct("matches.item_position")) >= F.lit(share) * F.col("item_windows")
-    return matches.where(enough).mapInArrow(_shares(share), "doc_id long, item_id long, share double")
+    held = matches.where(enough).mapInArrow(_shares(share), "doc_id long, item_id long, share double")
+    return held.join(same.select(F.col("id").alias("item_id"), "item_ids"), "item_id").select("doc_id", "item_id", "share", "item_ids")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

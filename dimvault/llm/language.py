@@ -24,6 +24,8 @@ from dimvault.llm.url_filter import with_address
 COUNTERS = 1 << 14
 #: How much likelier the true language is than another one to be declared in the markup and in the address.
 DECLARED, ADDRESS = 20.0, 5.0
+#: Endings of hosts that are not named as their country's language.
+COUNTRIES = {"uk": "en", "us": "en", "ie": "en", "au": "en", "nz": "en", "at": "de", "mx": "es", "ar": "es", "cl": "es", "br": "pt", "jp": "ja", "cz": "cs"}
 #: Pages that the wider group counts for in a narrower group's prior.
 PRIOR_PAGES = 20.0
 #: Text counts as if it had at most so many independent trigrams, since neighbours are not independent.
@@ -80,12 +82,13 @@ def _evidence(languages: list[str], model: np.ndarray):
             pages = [page or "" for page in batch["html"].to_pylist()]
             counter, owner = _trigrams(pa.array([_MARKUP.sub(" ", page) for page in pages], pa.string()))
             n = np.bincount(owner, minlength=len(pages))
-            score = np.stack([np.bincount(owner, row[counter], len(pages)) for row in model], 1)
+            score = np.stack([np.bincount(owner, row[counter], len(pages)) for row in model], 1).astype(float)
             score *= np.minimum(1, TRIGRAMS / np.maximum(n, 1))[:, None]
-            for row, (page, path) in enumerate(zip(pages, batch["path"].to_pylist())):
+            for row, (page, host, path) in enumerate(zip(pages, batch["host"].to_pylist(), batch["path"].to_pylist())):
                 found = _DECLARED.search(page)
-                declared, suffix = found[1].lower() if found else "", path.lower().split("/")
-                score[row] += [np.log(DECLARED) * (x == declared) + np.log(ADDRESS) * (x in suffix) for x in languages]
+                declared, ending = found[1].lower() if found else "", host.rsplit(".", 1)[-1]
+                address = {*path.lower().split("/"), COUNTRIES.get(ending, ending)}
+                score[row] += [np.log(DECLARED) * (x == declared) + np.log(ADDRESS) * (x in address) for x in languages]
             flat = pa.array((score - score.max(1, keepdims=True)).ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(pages) + 1, dtype=np.int32) * len(languages)), flat)
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["host"], lists], ["page_id", "host", "evidence"])

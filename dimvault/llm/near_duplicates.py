@@ -120,52 +120,32 @@ def _links(percent: int):
     return run
 
 
-def _compare(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) found in the units (unit, cluster, doc_id, asks)."""
-    return stored(
-        docs.select("doc_id", "text").join(units.hint("merge"), "doc_id")
-        .mapInArrow(_shingle_sets(size), "unit long, cluster long, doc_id long, asks boolean, shingles binary")
-        .groupBy("unit").applyInPandas(_links(percent), "a long, b long")
-    )
-
-
 def _confirmed(docs: DataFrame, members: DataFrame, size: int, percent: int, unit_shingles: int) -> DataFrame:
-    """All links inside the clusters (doc_id, cluster, n_shingles), whatever their size, without comparing all pairs.
+    """Links (a, b) between the members of each cluster that ask and all its other members.
 
-    Small clusters are compared whole, several to a task. A large cluster is
-    cut into blocks: first every block is compared with one of them, which
-    joins most of a group of copies; then only the documents outside the
-    cluster's largest joined group are compared with every block.
+    ``members`` holds (cluster, doc_id, n_shingles, asks). Small clusters are
+    compared whole, several to a task. A large one is cut into blocks, and
+    every block with asking members is compared with every block.
     """
     sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("total"))
     members = members.join(sizes, "cluster").withColumn("blocks", F.ceil(F.col("total") * 2 / unit_shingles))
+    members = members.withColumn("blocks", F.when(F.col("total") <= unit_shingles, 1).otherwise(F.col("blocks")))
     members = stored(members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    small, large = members.where(F.col("total") <= unit_shingles), members.where(F.col("total") > unit_shingles)
-    bins = (small.agg(F.sum("n_shingles")).first()[0] or 0) // unit_shingles + 1
-    whole = small.select(F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("unit"), "cluster", "doc_id", F.lit(True).alias("asks"))
-    unit = lambda *by: (F.xxhash64("cluster", *by).bitwiseOR(F.lit(-(2**63)))).alias("unit")
-    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pilots = large.where("block = 0").withColumn("block", each_block)
-    first = large.select(unit("block"), "cluster", "doc_id", F.lit(True).alias("asks")).union(
-        pilots.select(unit("block"), "cluster", "doc_id", F.lit(True))
+    bins = (members.where("blocks = 1").agg(F.sum("n_shingles")).first()[0] or 0) // unit_shingles + 1
+    of_block = F.xxhash64("cluster", "ask", "block").bitwiseOR(F.lit(-(2**63)))
+    unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(of_block).alias("unit")
+    asking = members.where("asks").withColumn("ask", F.col("block")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
     )
-    links = _compare(docs, whole.union(first), size, percent)
-    if large.isEmpty():
-        return links
-    joined = large.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "doc_id"))
-    largest = (
-        joined.groupBy("cluster", "component").count()
-        .groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("top"))
+    asked = members.join(members.where("asks").select("cluster", F.col("block").alias("ask")).distinct(), "cluster")
+    units = asking.select(unit, "cluster", "doc_id", F.lit(True).alias("asks")).union(
+        asked.select(unit, "cluster", "doc_id", F.lit(False))
     )
-    rest = stored(joined.join(largest, "cluster").where("component <> top.component").select("cluster", "doc_id", "block", "blocks"))
-    asking = rest.withColumn("other", each_block).select(unit("block", "other"), "cluster", "doc_id", F.lit(True).alias("asks"))
-    asked_of = (
-        large.select("cluster", "doc_id", F.col("block").alias("other"))
-        .join(rest.select("cluster", "block").distinct(), "cluster")
-        .select(unit("block", "other"), "cluster", "doc_id", F.lit(False))
+    return stored(
+        docs.select("doc_id", "text").join(units.hint("merge"), "doc_id")
+        .mapInArrow(_shingle_sets(size), "unit long, cluster long, doc_id long, asks boolean, shingles binary")
+        .groupBy("unit").applyInPandas(_links(percent), "a long, b long")
     )
-    return links.union(_compare(docs, asking.union(asked_of), size, percent))
 
 
 def near_duplicate_groups(
@@ -193,12 +173,29 @@ def near_duplicate_groups(
         F.xxhash64(F.lit((c * GROUPS + i) * GROUPS + j), at(c, 0, i), at(c, 1, j))
         for c in range(COLLECTIONS) for i in range(GROUPS) for j in range(GROUPS)
     ))).alias("key"))
-    tables = keys.groupBy("key").agg(F.min("first_id").alias("b"), F.max("first_id").alias("last")).where("b < last")
-    clusters = components(keys.join(tables.hint("merge"), "key").select(F.col("first_id").alias("a"), "b"))
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
-        classes.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id"
+    tables = keys.groupBy("key").agg(F.min("first_id").alias("least"), F.max("first_id").alias("last")).where("least < last")
+    met = stored(keys.join(tables.hint("merge"), "key").select("key", F.col("first_id").alias("doc_id"), "least"))
+    sizes = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
+    # First the least document of each key is compared with the others: that joins most groups of copies.
+    pairs = met.where("doc_id <> least").select(F.col("least").alias("cluster"), "doc_id", F.lit(False).alias("asks")).distinct()
+    hubs = pairs.select("cluster", F.col("cluster").alias("doc_id"), F.lit(True).alias("asks")).distinct()
+    compare = lambda members: _confirmed(docs, members.join(sizes, "doc_id"), shingle_words, percent, unit_shingles)
+    links = compare(pairs.union(hubs))
+    # Where a key's documents are not yet in one group, those outside its largest group are compared with all of them.
+    # Keys with the same documents count once; two documents have been compared already.
+    joined = stored(
+        met.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    )
+    open_keys = (
+        joined.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("docs"))
+        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts"), F.sum("docs").alias("docs"))
+        .where("parts > 1 and n > 2").groupBy("docs", "n").agg(F.min(F.struct("key", "top.component")).alias("one")).select("one.*")
+    )
+    rest = joined.join(open_keys.withColumnRenamed("component", "largest"), "key").select(
+        F.col("key").alias("cluster"), "doc_id", (F.col("component") != F.col("largest")).alias("asks")
     )
-    groups = components(_confirmed(docs, members, shingle_words, percent, unit_shingles))
+    groups = components(links.union(compare(rest)))
     named = classes.join(groups, classes["first_id"] == groups["node"], "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )

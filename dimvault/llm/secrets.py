@@ -245,6 +245,7 @@ def find_secrets(docs: DataFrame, examples: int = EXAMPLES, margin: float = MARG
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The same rows with ``mark`` in place of every secret; overlapping secrets get one mark. All columns stay."""
     found = find_secrets(docs).where(F.size("secrets") > 0)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))  # so that no column can clash with ``found``
     text, start = F.col("text"), F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("until"))
 
     def replace(state: Column, span: Column) -> Column:
@@ -258,7 +259,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         "secrets", start, replace,
         lambda s: F.concat(s["done"], F.substring(text, (s["until"] + 1).cast("int"), F.length(text))),
     )
-    return docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("secrets").isNull(), text).otherwise(clean)).drop("secrets")
+    clean = F.when(F.col("secrets").isNull(), text).otherwise(clean)
+    return rows.join(found, "doc_id", "left").select(F.col("row").withField("text", clean).alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

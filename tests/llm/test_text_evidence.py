@@ -8,7 +8,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from dimvault.llm import chat, language, near_duplicates, secrets
+import numpy as np
+
+from dimvault.llm import chat, decontamination, language, near_duplicates, secrets
 
 SENTENCES = {
     "en": "the old keeper walked with his lantern through the quiet street and thought about the weather that would follow",
@@ -79,3 +81,31 @@ def test_fixed_patterns_match_a_plain_search(spark):
         text = texts[row["doc_id"]] or ""
         expected = sorted((m.start(), kind, m.end()) for kind, (p, good) in enumerate(patterns) for m in p.finditer(text) if good(m))
         assert [tuple(s) for s in row["secrets"] if s["kind"] < 3] == expected
+
+
+def test_pages_without_text_get_the_language_of_their_address(spark):
+    languages = ["de", "en"]
+    model = np.log(np.full((2, language.COUNTERS), 1 / language.COUNTERS))
+    pages = [(1, "https://news.example.de/a", None), (2, "https://shop.example.co.uk/b", ""), (3, "https://example.org/en/c", None)]
+    found = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), languages, model)
+    assert {r["page_id"]: r["lang"] for r in found.collect()} == {1: "de", 2: "en", 3: "en"}
+
+
+def test_benchmark_items_of_one_template_are_reported_together(spark):
+    text = "a farmer keeps {} hens and sells {} eggs each day so how many eggs are left after {} days of rain"
+    items = [(5, text.format(12, 9, 3)), (6, text.format(40, 30, 8)), (7, "which of the quiet rivers near the old mill runs north past the broken bridge")]
+    docs = [(1, "some words first and then " + text.format(40, 30, 8) + " and more words"), (2, "nothing of the kind is written here")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"], r["item_ids"]) for r in found.collect()] == [(1, 5, [5, 6])]
+
+
+def test_many_weakly_similar_texts_are_compared_in_few_places(spark):
+    """Made-up texts that chain into one group of candidates, though no two of them are near-duplicates."""
+    draw = np.random.default_rng(8)
+    texts = [(i, " ".join(f"w{a} w{a}x" for a in draw.choice(130, 45, replace=False))) for i in range(1500)]
+    docs = spark.createDataFrame(texts + [(5000 + i, t + " end") for i, t in texts[:3]], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs, shingle_words=1).collect()}
+    sets = {i: set(t.split()) for i, t in map(tuple, docs.collect())}
+    assert all(groups[5000 + i] == i for i in range(3))
+    assert all(groups[i] == i for i in range(1500))
+    assert max(len(sets[0] & sets[i]) / len(sets[0] | sets[i]) for i in range(1, 1500)) > 0.3
