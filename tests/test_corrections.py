@@ -1,23 +1,15 @@
 """Corrections, repair, recovery and restatement against plain statements of their rules, over the odd tables."""
 
 import datetime as dt
-import decimal
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from dimvault.functions.dates import OPEN_END
-from dimvault.operators.spec import CUSTOMER_SCD2, PRODUCT_SCD1, PRODUCT_SCD2, RETAIL_CUSTOMER, RETAIL_STORE
+from dimvault.operators.spec import CUSTOMER_SCD2, PRODUCT_SCD1, PRODUCT_SCD2
 from dimvault.plans import corrections, dimensions, late_sales
-from dimvault.sources.staging import read_declared
 from tests import brute_force
-
-
-def rows(spark, folder, table):
-    frame = read_declared(spark, folder, table)
-    instants = [f.name for f in frame.schema if f.dataType.typeName() == "timestamp"]
-    return [r.asDict() for r in frame.withColumns({c: F.unix_micros(c) for c in instants}).collect()]
+from tests.plain_retail import amount, loaded, retail_story, rows, staged_tables
 
 
 def midnight(d):
@@ -96,31 +88,9 @@ def test_repaired_history_has_one_valid_version_a_day(fresh, odd):
     assert again.where("repaired").count() == 0 and again.count() == len(found)
 
 
-@pytest.fixture
-def retail_story(spark, odd):
-    """Each batch's dimensions by plain rules: batch -> (customer_sk by id, price by id, store_sk by id)."""
-    staged = {t: rows(spark, odd, f"stg_{t}") for t in ("customers", "products", "stores", "sales")}
-    versions = {t: brute_force.type2(s, [], staged[t]) for t, s in (("customers", RETAIL_CUSTOMER), ("stores", RETAIL_STORE))}
-    prices, after = {}, {}
-    for d in sorted({r["load_date"] for t in staged.values() for r in t}):
-        prices = prices | {k: r["price"] for k, r in brute_force.prepared(staged["products"], PRODUCT_SCD1, d).items()}
-        current = lambda t, key, sk: {v[key]: v[sk] for v in versions[t] if v["start_date"] <= d < v["end_date"]}
-        after[d] = current("customers", "customer_id", "customer_sk"), prices, current("stores", "store_id", "store_sk")
-    return staged, versions, after
-
-
-def amount(quantity, price):
-    return None if quantity is None or price is None else quantity * price.quantize(decimal.Decimal("0.01"))
-
-
-def loaded(sale, state):
-    c, p, s = state
-    if sale["customer_id"] in c and sale["product_id"] in p and sale["store_id"] in s:
-        return c[sale["customer_id"]], s[sale["store_id"]], amount(sale["quantity"], p[sale["product_id"]])
-
-
-def test_dropped_sales_are_recovered_once(fresh, odd, retail_story):
-    staged, _, after = retail_story
+def test_dropped_sales_are_recovered_once(fresh, odd):
+    staged = staged_tables(fresh, odd)
+    _, after = retail_story(staged)
     want, waiting = Counter(), 0
     for sale in staged["sales"]:
         later = [d for d in sorted(after) if d >= sale["load_date"] and loaded(sale, after[d])]
@@ -137,8 +107,9 @@ def test_dropped_sales_are_recovered_once(fresh, odd, retail_story):
     assert rw.facts().count() + got.count() + waiting == len(staged["sales"])
 
 
-def test_late_sales_beside_their_restatement(fresh, odd, retail_story):
-    staged, versions, after = retail_story
+def test_late_sales_beside_their_restatement(fresh, odd):
+    staged = staged_tables(fresh, odd)
+    versions, after = retail_story(staged)
     versions = versions | {"products": brute_force.type2(PRODUCT_SCD2, [], staged["products"])}
     by_key = defaultdict(list)
     for table, key, value in (("customers", "customer_id", "customer_sk"), ("stores", "store_id", "store_sk"), ("products", "product_id", "price")):
