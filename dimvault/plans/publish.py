@@ -12,9 +12,10 @@ one load date on out of the table, so that they can be applied again.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+#: Files in a segment of the commit log; opening a warehouse reads no more of them.
+SEGMENT_FILES = 32
+
 #: Version of the load rules, kept with every commit.
 RULES = 3
 
@@ -47,6 +51,7 @@ class Commit:
     load_date: dt.date | None  # of the last batch applied; None for the state before the first one
     outputs: dict[str, str]
     stats: dict[str, int]
+    committed_at: dt.datetime = field(compare=False)
 
     @property
     def batches(self) -> dict[dt.date, StagedBatch]:
@@ -67,18 +72,24 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[Commit] | None = None
+        self._segment = self._files = 0  # the segment of the log that is written to, and the files in it
 
     # -- commit log -------------------------------------------------------
     def commits(self) -> list[Commit]:
+        """The commits on record, in order. Only the newest segment of the log is read: it begins with what stood before."""
         if self._commits is None:
+            log = self.spark.read.schema(COMMIT_SCHEMA)
             try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+                files = log.json(f"{self.root}/_commits").inputFiles()
             except AnalysisException:
-                rows = []
-            rows = sorted(rows, key=lambda r: r["committed_at"])
+                files = []
+            segments = [int(re.search(r"/segment=(\d+)/", file)[1]) for file in files]
+            self._segment = max(segments, default=0)
+            self._files = segments.count(self._segment)
+            rows = log.json(f"{self.root}/_commits/segment={self._segment}").collect() if files else []
             self._commits = [
-                Commit(r["table"], r["load_date"], dict(r["outputs"] or {}), dict(r["stats"] or {}))
-                for r in rows
+                Commit(r["table"], r["load_date"], dict(r["outputs"] or {}), dict(r["stats"] or {}), r["committed_at"])
+                for r in sorted(rows, key=lambda r: r["committed_at"])
             ]
         return self._commits
 
@@ -114,12 +125,19 @@ class Warehouse:
         return found[-1] if found else None
 
     def commit(self, table: str, load_date: dt.date | None, outputs: dict[str, str], stats: dict[str, int]) -> Commit:
-        record = (table, load_date, outputs, {k: int(v) for k, v in stats.items()} | {"rules": RULES},
-                  dt.datetime.now(dt.timezone.utc))
-        (self.spark.createDataFrame([record], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(f"{self.root}/_commits"))
-        done = Commit(table, load_date, outputs, record[3])
+        """Append one record to the log. One job at a time may write under a root folder."""
+        done = Commit(table, load_date, outputs, {k: int(v) for k, v in stats.items()} | {"rules": RULES}, dt.datetime.now())
         self.commits().append(done)
+        new = [done]
+        if self._files >= SEGMENT_FILES:
+            # The next segment begins with one file of all that still stands, this commit included.
+            tables = {c.table.removesuffix(":rewind") for c in self.commits()}
+            new = self._commits = sorted((c for t in tables for c in self._standing(t).values()), key=lambda c: c.committed_at)
+            self._segment, self._files = self._segment + 1, 0
+        rows = [(c.table, c.load_date, c.outputs, c.stats, c.committed_at) for c in new]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").json(f"{self.root}/_commits/segment={self._segment}"))
+        self._files += 1
         return done
 
     # -- data -------------------------------------------------------------

@@ -101,8 +101,14 @@ def staged_batch_for_date(spark: SparkSession, folder: str, d: dt.date | None =
     wh = Warehouse(spark, warehouse_root(spark, "sales_staging_area", folder))
     path = wh.write(sales.where(F.col("load_date") == F.lit(d)).select(SALES_BATCH_COLUMNS), "area", f"batch-{d}")
     wh.commit("area", None, {"current": path}, {})  # one pointer, whatever the date
+    return staging_area(spark, folder)
+
+
+def staging_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch that the sales staging area holds now."""
+    wh = Warehouse(spark, warehouse_root(spark, "sales_staging_area", folder))
     schema = T.StructType([f for f in DECLARED["stg_sales"].fields if f.name in SALES_BATCH_COLUMNS])
-    return wh.read(path, schema)
+    return wh.read_latest("area", "current", schema)
 
 
 # -- quality profiles ------------------------------------------------------------------
