@@ -84,7 +84,7 @@ def test_facts_as_of_the_sale_date_and_star_report(fresh, odd):
                                ("product", dimensions.scd2_product_load(fresh, odd), "price"),
                                ("store", retail.retail_store_load(fresh, odd), "store_sk")):
         found = versions[name] = defaultdict(list)
-        for r in frame.where(F.col("start_date").isNotNull()).collect():
+        for r in frame.collect():
             found[r[f"{name}_id"]].append((r["start_date"], r["end_date"], r[f"{name}_sk"], r[value]))
     want = Counter()
     for s in rows(fresh, odd, "stg_sales"):
