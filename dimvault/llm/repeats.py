@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimvault.llm import textscan
@@ -26,11 +26,13 @@ from dimvault.llm.store import stored
 LENGTH = 400
 #: Bytes of an anchor.
 ANCHOR = 32
-#: Stretches in one suffix array. Anchors with more of them are matched by hashes of whole strings.
+#: Stretches in one suffix array. Anchors with more of them are split by the bytes around the anchor.
 STRETCHES = 20_000
 #: Separates stretches; it never occurs in UTF-8.
 GAP = 0xFF
 
+SPANS = "anchor long, stretch long, from long, until long"
+
 
 def _anchors(length: int):
     """Each text's anchors: the anchor's hash, and the hash of the stretch in which a repeat could lie."""
@@ -197,19 +199,56 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def _string_hashes(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                data = np.frombuffer(row.bytes, np.uint8)
-                start = np.arange(len(data) - length + 1)
-                hashes = textscan.RollingHash(data)(start, start + length).view(np.int64)
-                yield pd.DataFrame({
-                    "anchor": row.anchor, "stretch": row.stretch, "from": start - row.before,
-                    "string": hashes, "place": start + row.at - row.before, "doc_id": row.doc_id,
-                })
+def _unit(stretches: int, units: int) -> Column:
+    """The suffix array that compares a stretch: -1 for anchors with too many, one of its own for large ones, else a shared one."""
+    own = F.col("anchor").bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1))
+    shared = F.pmod(F.xxhash64("anchor"), F.lit(units))
+    return F.when(F.col("kinds") > stretches, F.lit(-1).cast("long")).when(F.col("kinds") > STRETCHES // 8, own).otherwise(shared)
 
-    return run
+
+def _several(kinds: DataFrame) -> DataFrame:
+    """The rows whose anchor has more than one different stretch, with their number in ``kinds``."""
+    return kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "anchor")
+
+
+def _compare(windows: DataFrame, length: int, stretches: int) -> DataFrame:
+    """(anchor, stretch, from, until): the repeats among stretches with equal anchors, counted from the anchor.
+
+    Strings begin ``low`` to ``high`` bytes before their anchor. An anchor with
+    more than ``stretches`` stretches is split: strings that begin in the nearer
+    half of that range share more bytes after the anchor, those in the farther
+    half more bytes before it. Each half is compared among stretches that agree
+    on these bytes too. With one place left, all strings of a group are equal,
+    so the splits end after as many steps as ``length`` has binary digits.
+    """
+    found = windows.where("unit >= 0").groupBy("unit").applyInPandas(_repeated(length), SPANS)
+    hot = windows.where("unit < 0")
+    if hot.isEmpty():
+        return found
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+    part = hot.withColumn("half", F.explode(halves)).withColumns({
+        "low": F.col("half.low"), "high": F.col("half.high"), "skipped": F.greatest(F.col("before") - F.col("half.high"), F.lit(0)),
+        "before": F.least("before", "half.high"), "after": F.least("after", length - F.col("half.low")),
+    }).where(F.col("before") + F.col("after") >= length)
+    part = part.withColumn("bytes", F.substring("bytes", (F.col("skipped") + 1).cast("int"), (F.col("before") + F.col("after")).cast("int")))
+    common = F.substring("bytes", (F.col("before") - F.col("low") + 1).cast("int"), F.col("low") + length - F.col("high"))
+    part = stored(part.select(
+        F.col("anchor").alias("whole_anchor"), F.col("stretch").alias("whole_stretch"),
+        F.xxhash64("anchor", "low", "high", common).alias("anchor"), F.xxhash64("before", "after", "bytes").alias("stretch"),
+        "doc_id", "at", "before", "after", "low", "high", "bytes",
+    ))
+    place, same = F.struct("doc_id", "at"), ["before", "after", "low", "high", "bytes"]
+    kinds = stored(part.groupBy("anchor", "stretch").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), *(F.any_value(name).alias(name) for name in same)
+    ))
+    several = _several(kinds).select("anchor", "stretch", "first.*", *same, "kinds")
+    several = stored(several.withColumn("unit", _unit(stretches, kinds.count() * 4 // STRETCHES + 1)))
+    whole = kinds.where("first < last").select("anchor", "stretch", (-F.col("before")).alias("from"), F.col("after").alias("until"))
+    spans = _compare(several, length, stretches).union(whole)
+    return found.union(part.join(spans, ["anchor", "stretch"]).select(
+        F.col("whole_anchor").alias("anchor"), F.col("whole_stretch").alias("stretch"), "from", "until"
+    ))
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -242,26 +281,12 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, stretches: int = STRETCH
     anchors = stored(texts.mapInArrow(_anchors(length), "doc_id long, anchor long, stretch long, at long, before long, after long"))
     kinds = anchors.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("first"))
     kinds = stored(kinds)
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    compared = stored(kinds.join(several.where("kinds > 1"), "anchor").select("anchor", "stretch", "first.*", "kinds"))
-    units = compared.count() * 4 // STRETCHES + 1
-    hot = F.lit(-1).cast("long")
-    unit = F.when(F.col("kinds") > stretches, hot).when(F.col("kinds") > STRETCHES // 8, F.col("anchor").bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1)))
-    compared = compared.withColumn("unit", unit.otherwise(F.pmod(F.xxhash64("anchor"), F.lit(units))))
+    compared = stored(_several(kinds).select("anchor", "stretch", "first.*", "kinds"))
+    compared = compared.withColumn("unit", _unit(stretches, compared.count() * 4 // STRETCHES + 1))
     chosen = compared.groupBy("doc_id").agg(F.collect_list(F.struct(*names, "unit")).alias("chosen"))
     layout = "anchor long, stretch long, at long, before long, after long, unit long, doc_id long, bytes binary"
     windows = stored(texts.join(chosen, "doc_id").mapInPandas(_stretches, layout))
-    spans = "anchor long, stretch long, from long, until long"
-    found = windows.where("unit >= 0").groupBy("unit").applyInPandas(_repeated(length), spans)
-    if stretches < STRETCHES or not compared.where("unit < 0").isEmpty():
-        strings = stored(windows.where("unit < 0").mapInPandas(
-            _string_hashes(length), "anchor long, stretch long, from long, string long, place long, doc_id long"
-        ))
-        place = F.struct("doc_id", "place")
-        twice = strings.groupBy("anchor", "string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
-        found = found.union(strings.join(twice, ["anchor", "string"], "left_semi").select(
-            "anchor", "stretch", "from", (F.col("from") + length).alias("until")
-        ))
+    found = _compare(windows.withColumns({"low": F.lit(0), "high": F.lit(length - ANCHOR)}), length, stretches)
     # A whole stretch that occurs twice repeats from end to end.
     whole = kinds.where("n > 1").select("anchor", "stretch", (-F.col("first.before")).alias("from"), F.col("first.after").alias("until"))
     spans = stored(found.union(whole).groupBy("anchor", "stretch").agg(F.collect_set(F.struct("from", "until")).alias("spans")))

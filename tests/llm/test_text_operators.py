@@ -5,6 +5,7 @@ All texts, chat turns and credentials below are invented for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -71,7 +72,23 @@ def test_repeats_match_a_plain_search(docs, stretches):
     for row in repeats.cut_repeats(docs, length, stretches).collect():
         text = texts[row["doc_id"]]
         gone = {k + j for k in range(len(text) - length + 1) if seen[text[k : k + length]] > 1 for j in range(length)}
-        assert (row["n_bytes"], row["n_removed"]) == (len(text), len(gone))
+        kept = hashlib.sha256(bytes(byte for at, byte in enumerate(text) if at not in gone)).hexdigest()
+        spans = sum(at - 1 not in gone for at in gone)
+        assert (row["n_bytes"], row["n_removed"], row["n_spans"], row["kept_sha256"]) == (len(text), len(gone), spans, kept)
+
+
+def test_passage_in_many_surroundings_is_cut_out_at_its_exact_ends(spark):
+    """More stretches share the passage's anchors than one suffix array may hold; some texts share more than the passage."""
+    passage, length = prose(11, 14), 64
+    texts = [f"{prose(100 + k % 35, 12)} {passage} {prose(200 + k % 28, 12)}" for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
+    for row in repeats.cut_repeats(docs, length, 8).collect():
+        text = texts[row["doc_id"]]
+        gone = {k + j for k in range(len(text) - length + 1) if seen[text[k : k + length]] > 1 for j in range(length)}
+        kept = "".join(letter for at, letter in enumerate(text) if at not in gone)
+        assert len(passage) <= row["n_removed"] == len(gone)
+        assert row["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
 
 
 def test_suffix_array_is_sorted():
