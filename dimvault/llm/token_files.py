@@ -1,80 +1,100 @@
 """Documents counted in flat token files, which hold nothing but ids and a separator after each document.
 
-The files are read in blocks. Each block is searched for separators at once;
-documents that cross blocks are put together by a prefix scan over one row for
-each block.
+The files are read in blocks, each a range of bytes, so a file may have any
+size. Each block is searched for separators at once; documents that cross
+blocks are put together by a prefix scan over one short row for each block.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimvault.llm.store import stored
+from dimvault.llm.store import shared_folder, stored
 from dimvault.llm.tokens import END_OF_TEXT_ID, encoder, tokenizer_folder
 
 #: Ids are 16-bit, little-endian.
 ID_TYPE = "<u2"
 BLOCK_IDS = 1 << 18
+#: Bytes that one task reads, block after block.
+TASK_BYTES = 64 << 20
 
-BLOCKS = "file string, block long, ids binary"
 
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    if path.startswith("file:") or ":" not in path.split("/")[0]:
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
 
-def read_token_files(spark: SparkSession, path: str, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """(file, block, ids): the raw files below ``path``, cut into blocks. A file must fit into a task's memory."""
-    size = block_ids * np.dtype(ID_TYPE).itemsize
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_ranges(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                parts = [content[at : at + size] for at in range(0, len(content), size)]
-                yield pd.DataFrame({"file": path, "block": range(len(parts)), "ids": parts})
+            for file, block in zip(batch["file"].to_pylist(), batch["block"].to_pylist()):
+                system, path = _file_system(file)
+                with system.open_input_file(path) as source:
+                    ids = source.read_at(size, block * size)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block], pa.int64()), pa.array([ids], pa.binary())], ["file", "block", "ids"])
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(cut, BLOCKS)
+    return run
 
 
-def _tokenise(folder: str, block_ids: int):
-    """One flat stream of ids for each input partition; ``doc_ids`` lists the documents that end in a block."""
+def read_token_files(spark: SparkSession, path: str, block_ids: int = BLOCK_IDS) -> DataFrame:
+    """(file, block, ids): the raw files below ``path``, cut into blocks of ``block_ids`` ids. Empty files have none.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, block, held, doc_ids, size = f"part-{TaskContext.get().partitionId():05}", 0, [], [], 0
+    Spark lists the files; each task then reads byte ranges only. A file that
+    ends within an id can't be counted and fails the job.
+    """
+    size = block_ids * np.dtype(ID_TYPE).itemsize
+    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    tasks = (files.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + spark.sparkContext.defaultParallelism
+    last = F.floor((F.col("length") - 1) / size)
+    ranges = files.select(F.col("path").alias("file"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    return ranges.repartition(tasks).mapInArrow(_read_ranges(size), "file string, block long, ids binary")
 
-        def out(ids: np.ndarray, ended: list[int]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([file]), pa.array([block], pa.int64()), pa.array([ids.tobytes()], pa.binary()), pa.array([ended], pa.list_(pa.int64()))],
-                ["file", "block", "ids", "doc_ids"],
-            )
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(folder).encode(batch["text"].to_pylist(), special=False)):
-                held.append(np.append(np.frombuffer(ids, "<u4"), END_OF_TEXT_ID).astype(ID_TYPE))
-                size += len(held[-1])
-                while size >= block_ids:
-                    stream = np.concatenate(held)
-                    ends_now = size == block_ids
-                    yield out(stream[:block_ids], [*doc_ids, doc_id] if ends_now else doc_ids)
-                    held, size, block = [stream[block_ids:]], size - block_ids, block + 1
-                    doc_ids = []
-                    if ends_now:
-                        break
-                else:
-                    doc_ids.append(doc_id)
-        if size:
-            yield out(np.concatenate(held), doc_ids)
+def _write_ids(tokenizer: str, folder: str):
+    """One flat file for each input partition; returned are the place and doc_id of each document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        # Each attempt writes a file of its own, under a hidden name until it is whole.
+        file = f"part-{task.partitionId():05}.{task.taskAttemptId()}"
+        system, path = _file_system(folder)
+        at = 0
+        with system.open_output_stream(f"{path}/_{file}", compression=None) as out:
+            for batch in batches:
+                starts = []
+                for ids in encoder(tokenizer).encode(batch["text"].to_pylist(), special=False):
+                    ids = np.append(np.frombuffer(ids, "<u4"), END_OF_TEXT_ID).astype(ID_TYPE)
+                    out.write(ids.tobytes())
+                    starts.append(at)
+                    at += len(ids)
+                columns = [pa.array([file] * len(starts), pa.string()), pa.array(starts, pa.int64()), batch["doc_id"]]
+                yield pa.RecordBatch.from_arrays(columns, ["file", "start", "doc_id"])
+        system.move(f"{path}/_{file}", f"{path}/{file}")
 
     return run
 
 
-def write_token_blocks(docs: DataFrame, tokenizer: str, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """(file, block, ids, doc_ids): all texts as flat streams of ids, stored in the shared folder. Null text is empty."""
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
+    """Write all texts as flat token files below the new ``folder``; returns (file, start, doc_id), where each document lies.
+
+    Null text is empty. ``folder`` must be one that the whole cluster shares. A
+    task that ran twice leaves a second file, which no returned row names.
+    """
+    system, path = _file_system(folder)
+    system.create_dir(path)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(texts.mapInArrow(_tokenise(tokenizer, block_ids), f"{BLOCKS}, doc_ids array<long>"))
+    return stored(texts.mapInArrow(_write_ids(tokenizer, folder), "file string, start long, doc_id long"))
 
 
 def _separators(separator: int):
@@ -97,15 +117,17 @@ def count_tokens(blocks: DataFrame, separator: int = END_OF_TEXT_ID) -> DataFram
     Ids after a file's last separator are a document too. Two separators in a
     row enclose an empty document. (file, block) must be unique.
     """
-    found = blocks.select("file", "block", "ids").mapInArrow(_separators(separator), "file string, block long, n_ids long, ends array<long>")
+    found = stored(blocks.select("file", "block", "ids").mapInArrow(_separators(separator), "file string, block long, n_ids long, ends array<long>"))
     files = Window.partitionBy("file").orderBy("block")
     before = files.rowsBetween(Window.unboundedPreceding, -1)
-    base = F.coalesce(F.sum("n_ids").over(before), F.lit(0).cast("long"))
-    placed = found.withColumns({"base": base, "final": F.lead("block").over(files).isNull()})
+    zero = F.lit(0).cast("long")
+    # The scan sees one short row for each block, however many documents end there.
+    scan = found.select("file", "block", "n_ids", F.array_max("ends").alias("last"))
+    scan = scan.withColumns({"base": F.coalesce(F.sum("n_ids").over(before), zero), "final": F.lead("block").over(files).isNull()})
+    scan = scan.withColumn("open", F.coalesce(F.max(F.col("base") + F.col("last")).over(before) + 1, zero))
+    placed = found.join(scan.select("file", "block", "base", "final", "open"), ["file", "block"])
     ends = F.transform("ends", lambda at: at + F.col("base"))
-    placed = placed.select("file", "block", ends.alias("ends"), (F.col("base") + F.col("n_ids")).alias("until"), "final")
-    last = F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0).cast("long"))
-    placed = placed.withColumn("open", last)
+    placed = placed.select("file", "block", ends.alias("ends"), (F.col("base") + F.col("n_ids")).alias("until"), "final", "open")
     unended = F.col("final") & (F.coalesce(F.array_max("ends") + 1, F.col("open")) < F.col("until"))
     placed = placed.withColumn("ends", F.when(unended, F.array_append("ends", F.col("until"))).otherwise(F.col("ends")))
     starts = F.concat(F.array("open"), F.transform("ends", lambda at: at + 1))
@@ -117,6 +139,7 @@ def count_tokens(blocks: DataFrame, separator: int = END_OF_TEXT_ID) -> DataFram
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as flat token files and counted there."""
-    blocks = write_token_blocks(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_folder())
-    names = blocks.select("file", "block", F.posexplode("doc_ids").alias("number", "doc_id"))
-    return names.join(count_tokens(blocks), ["file", "block", "number"]).select("doc_id", "file", "start", "n_tokens")
+    files = f"{shared_folder(spark)}/llm/{uuid.uuid4().hex}"
+    places = write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_folder(), files)
+    counts = count_tokens(read_token_files(spark, files)).withColumn("file", F.substring_index("file", "/", -1))
+    return places.join(counts, ["file", "start"]).select("doc_id", F.substring_index("file", ".", 1).alias("file"), "start", "n_tokens")

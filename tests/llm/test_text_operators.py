@@ -179,11 +179,29 @@ def test_packing_is_gapless_and_whole(docs):
 
 
 @needs_tokenizer
-def test_token_counts_across_blocks(docs):
-    blocks = token_files.write_token_blocks(docs, TOKENIZER, 50)
-    texts = [row["text"] for row in docs.collect()]
-    counted = sorted(r["n_tokens"] for r in token_files.count_tokens(blocks).collect())
-    assert counted == sorted(len(ids) // 4 for ids in Encoder(TOKENIZER).encode(texts))
+def test_documents_are_counted_across_byte_ranges_of_flat_files(docs, spark, tmp_path):
+    folder = str(tmp_path / "token files")
+    places = {(r["file"], r["start"]): r["doc_id"] for r in token_files.write_token_files(docs, TOKENIZER, folder).collect()}
+    texts = {row["doc_id"]: row["text"] for row in docs.collect()}
+    sizes = dict(zip(texts, (len(ids) // 4 for ids in Encoder(TOKENIZER).encode(texts.values()))))
+    for block_ids in (1, 50, 1 << 18):
+        counted = token_files.count_tokens(token_files.read_token_files(spark, folder, block_ids)).collect()
+        assert {places[r["file"].split("/")[-1], r["start"]]: r["n_tokens"] for r in counted} == sizes
+        assert len(counted) == len(sizes)
+
+
+@needs_tokenizer
+def test_no_documents_give_no_counts(no_docs, spark, tmp_path):
+    no_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert token_files.document_token_counts(spark, str(tmp_path)).count() == 0
+
+
+def test_ids_after_the_last_separator_are_a_document(spark, tmp_path):
+    np.array([5, 0, 0, 7, 8, 9], "<u2").tofile(tmp_path / "a")
+    np.array([0], "<u2").tofile(tmp_path / "b")
+    (tmp_path / "empty").touch()
+    counted = token_files.count_tokens(token_files.read_token_files(spark, str(tmp_path), 2), separator=0).collect()
+    assert sorted((r["file"][-1], r["start"], r["n_tokens"]) for r in counted) == [("a", 0, 1), ("a", 2, 0), ("a", 3, 3), ("b", 0, 0)]
 
 
 @needs_tokenizer
