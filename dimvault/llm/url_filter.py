@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimvault.llm.store import stored
+from dimvault.llm.toxic_pages import label_addresses, learn_toxicity
 
 #: (verdict, host, path)
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 #: Share of the labelled addresses that a combination occurs in, and how many of those are blocked.
 SUPPORT, CONFIDENCE = 0.01, 0.95
+#: Blocked addresses that a combination needs at least; fewer could have met by chance.
+LEAST_BLOCKED = 10
 
 BLOCKED = "=blocked"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,6 +54,7 @@ def _tokens() -> Column:
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """(tokens, rarest): token combinations that mean a blocked page, from rows (tokens, blocked)."""
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
+    support = min(1.0, max(support, LEAST_BLOCKED / max(labelled.count(), 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = stored(model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(F.array_sort("antecedent").alias("tokens")))
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
@@ -91,5 +95,12 @@ def judge_urls(
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host, path, rule and verdict."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")).select("page_id", "host", "path", "rule", "verdict")
+    """Every page's host, path, rule and verdict.
+
+    Rules are mined from the addresses of all pages. A page counts as blocked
+    there if its text is toxic, by a model of the labelled documents.
+    """
+    pages, docs, labels = (spark.read.parquet(f"{folder}/{table}.parquet") for table in ("pages", "documents", "labels"))
+    model = learn_toxicity(docs, labels)
+    judged = judge_urls(pages.select("page_id", "url"), label_addresses(pages, model) if model else None)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
