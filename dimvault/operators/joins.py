@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bytes up to which a side is broadcast; beyond it the join shuffles (with
-# adaptive skew handling). Override with ``dimvault.broadcastBytes``.
+# adaptive skew handling) and hashes that side, which has few rows of a key.
+# Override with ``dimvault.broadcastBytes``.
 DEFAULT_BROADCAST_BYTES = 256 << 20
 # Bytes that a text column (at most 100 characters wide) and any other column take in a row.
 TEXT_BYTES, OTHER_BYTES = 200, 16
@@ -20,10 +21,13 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when its size is within the limit, else ``df``.
+    """``broadcast(df)`` when its size is within the limit, else ``df`` as the hashed side of a shuffled join.
+
+    The other side is then never sorted, so a key that holds a large share of
+    its rows costs no memory. Only for sides with few rows of each key.
 
     ``rows`` is the count when the caller already knows it; otherwise it is
     measured, which is cheap on a checkpointed or freshly written frame.
     """
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= broadcast_limit(df) else df
+    return F.broadcast(df) if n <= broadcast_limit(df) else df.hint("shuffle_hash")

@@ -19,11 +19,19 @@ _POS = "_pos"
 _PART = "_part"
 _OFFSET = "_offset"
 
+#: Rows that one task sorts, about, when the number of rows is known; its memory then doesn't grow with the table.
+SORTED_ROWS = 500_000
 
-def assign_sequence(df: DataFrame, order: list[str | Column], start, out_col: str) -> DataFrame:
-    """Append ``out_col`` = start + 1-based rank of the row in ``order`` (NULLs first)."""
+
+def assign_sequence(df: DataFrame, order: list[str | Column], start, out_col: str, rows: int = 0) -> DataFrame:
+    """Append ``out_col`` = start + 1-based rank of the row in ``order`` (NULLs first).
+
+    ``rows`` is about how many rows there are, when the caller knows it.
+    """
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    frozen = df.orderBy(*order).checkpoint()
+    tasks = rows // SORTED_ROWS
+    ordered = df.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks > 1 else df.orderBy(*order)
+    frozen = ordered.checkpoint()
     located = frozen.withColumn(_POS, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POS), 33)
     counts = located.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_rows"))

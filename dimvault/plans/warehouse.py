@@ -102,11 +102,11 @@ def facts_run(wh: Warehouse, sales: DataFrame, batches: dict[dt.date, StagedBatc
     rw, state, d = RetailWarehouse(wh), wh.latest("facts"), max(batches)
     needed = F.col("end_date") > F.lit(min(batches))
     resolved = wh.stored(
-        resolve_sales(rows_of(sales, batches), rw.customers().where(needed), product_prices(wh).where(needed), rw.stores().where(needed)),
+        resolve_sales(rows_of(sales, batches).select(SALE_COLUMNS), rw.customers().where(needed), product_prices(wh).where(needed), rw.stores().where(needed)),
         "facts", "resolved",
     )
     numbered = assign_sequence(resolved.where("reason is null").select("load_date", *FACT_ORDER), ["load_date", *FACT_ORDER],
-                               state.stats["max_sale_id"], "sale_id")
+                               state.stats["max_sale_id"], "sale_id", sum(batch.rows for batch in batches.values()))
     outputs = {"facts": wh.write(numbered.select("load_date", *FACT_COLUMNS), "facts", f"facts-{d}"),
                "dropped": wh.write(resolved.where("reason is not null").select(*SALE_COLUMNS, "reason"), "facts", f"dropped-{d}")}
     loaded = wh.read(outputs["facts"], FACT_SCHEMA).count()

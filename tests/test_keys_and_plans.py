@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from dimvault.operators import keys
+from dimvault.operators.facts import with_row_of
 from dimvault.operators.keys import assign_sequence
 from dimvault.plans import retail
 from dimvault.session import shared_folder
@@ -40,3 +42,28 @@ def test_staging_scan_is_pruned_and_filtered(fresh, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(load_date), EqualTo(load_date" in plan
     assert "ReadSchema: struct<load_date:date,customer_id:bigint>" in plan
+
+
+def test_lookups_beyond_the_broadcast_limit_never_sort_the_sales(fresh):
+    versions = fresh.sql("select id customer_id, id + 100 customer_sk, date'2025-01-01' start_date, date'9999-12-31' end_date from range(50)")
+    sales = fresh.sql("select if(id < 900, 7, id % 60) customer_id, date'2025-03-03' load_date from range(1000)")
+    fresh.conf.set("dimvault.broadcastBytes", "0")
+    try:
+        found = with_row_of(sales, versions, "customer_id", "load_date", "customer_sk")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = found.collect()
+    finally:
+        fresh.conf.unset("dimvault.broadcastBytes")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert len(rows) == 1000
+    assert all(r["customer_sk"] == (r["customer_id"] + 100 if r["customer_id"] < 50 else None) for r in rows)
+
+
+def test_more_rows_are_sorted_by_more_tasks(fresh, monkeypatch):
+    monkeypatch.setattr(keys, "SORTED_ROWS", 100)
+    shared_folder(fresh)
+    df = fresh.range(2000).selectExpr("id % 3 g", "(id * 7919) % 2000 k")
+    numbered = assign_sequence(df, ["g", "k"], 5, "sk", rows=2000)
+    assert numbered.rdd.getNumPartitions() == 20
+    out = sorted((r["g"], r["k"], r["sk"]) for r in numbered.collect())
+    assert [sk for _, _, sk in out] == list(range(6, 2006))
