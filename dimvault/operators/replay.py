@@ -74,11 +74,11 @@ def _first_rows(changed: DataFrame, spec: DimensionSpec, rows: int) -> DataFrame
     return broadcast_if_small(changed.where("first").select(spec.key, *spec.staged_columns(), *columns), rows)
 
 
-def _numbered(rows: DataFrame, given: DataFrame | None, order: list[str], max_sk: int, sk: str) -> DataFrame:
-    """``rows`` with surrogate keys: those ``given`` (joined by their other columns), and new ones after ``max_sk``."""
+def _numbered(rows: DataFrame, given: DataFrame | None, order: list[str], max_sk: int, sk: str, size: int) -> DataFrame:
+    """``rows``, ``size`` at most, with surrogate keys: those ``given`` (joined by their other columns), and new ones after ``max_sk``."""
     if given is None:
-        return assign_sequence(rows, order, max_sk, sk)
-    rows = rows.join(given, [c for c in given.columns if c != sk], "left")
+        return assign_sequence(rows, order, max_sk, sk, size)
+    rows = rows.join(broadcast_if_small(given), [c for c in given.columns if c != sk], "left").checkpoint()
     new = assign_sequence(rows.where(F.col(sk).isNull()).drop(sk), order, max_sk, sk)
     return rows.where(F.col(sk).isNotNull()).unionByName(new)
 
@@ -89,20 +89,22 @@ def replay_type2(current: DataFrame, changed: DataFrame, spec: DimensionSpec, ma
     ``given`` (key, load_date, surrogate key) names versions that keep the key of an earlier load.
     """
     cols = version_columns(spec)
-    joined = current.join(_first_rows(changed, spec, changed.count()), spec.key, "left")
-    if not joined.where(F.col("start_date") > F.col("_on")).isEmpty():
-        raise ValueError("a load date is earlier than the start of a current version")
+    rows = changed.count()
     equal = F.col("_on").isNotNull() & spec.equal_to_staged()
     closed_on = F.when(equal, F.col("next_on")).otherwise(F.col("_on"))
+    # Several steps read this join, so it is made once; of the staged rows it keeps only what they mean for a version.
+    joined = current.join(_first_rows(changed, spec, rows), spec.key, "left").select(
+        *cols, "_on", equal.alias("_equal"), closed_on.alias("_closed")).checkpoint()
+    if not joined.where(F.col("start_date") > F.col("_on")).isEmpty():
+        raise ValueError("a load date is earlier than the start of a current version")
     ended = F.date_sub(F.col("_closed"), 1) if spec.close == "previous_day" else F.col("_closed")
-    joined = joined.withColumn("_closed", closed_on)
     closed = joined.where(F.col("_closed").isNotNull()).withColumn("end_date", ended).withColumn("is_current", F.lit(False))
 
-    held = joined.where(equal).select(spec.key, F.lit(True).alias("_held"), F.lit(True).alias("first")).distinct()
-    opens = changed.where("not conflict").join(held, [spec.key, "first"], "left").where(F.col("_held").isNull())
+    held = joined.where("_equal").select(spec.key, F.lit(True).alias("_held"), F.lit(True).alias("first")).distinct()
+    opens = changed.where("not conflict").join(broadcast_if_small(held), [spec.key, "first"], "left").where(F.col("_held").isNull())
     opened = (
         _numbered(opens.select("load_date", spec.key, *spec.attrs, F.col("next_on").alias("_closed")), given,
-                  ["load_date", spec.key], max_sk, spec.sk)
+                  ["load_date", spec.key], max_sk, spec.sk, rows)
         .withColumn("start_date", F.col("load_date")).withColumn("end_date", F.coalesce(ended, F.lit(OPEN_END)))
         .withColumn("is_current", F.col("_closed").isNull()).select(cols)
     )
@@ -143,7 +145,7 @@ def replay_type1(dim: DataFrame, changed: DataFrame, spec: DimensionSpec, stamp:
     known = joined.where(matched).select(spec.key, equal.alias("_equal"))
     new = changed.where("first").join(known, spec.key, "left_anti").select("load_date", spec.key, "last.*", "last_on")
     if spec.sk is not None:
-        new = _numbered(new, given, ["load_date", spec.key] if given is None else [spec.key], max_sk, spec.sk)
+        new = _numbered(new, given, ["load_date", spec.key] if given is None else [spec.key], max_sk, spec.sk, rows)
     if audit is not None:
         new = new.withColumn(audit.created, stamp(F.col("load_date"))).withColumn(audit.modified, stamp(F.col("last_on")))
     inserted = new.select(dim.columns)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from dimvault.operators import keys
 from dimvault.operators.facts import with_row_of
 from dimvault.operators.keys import assign_sequence
+from dimvault.operators.replay import changes, replay_type2
+from dimvault.operators.spec import RETAIL_CUSTOMER
 from dimvault.plans import retail
 from dimvault.session import shared_folder
 
@@ -67,3 +69,17 @@ def test_more_rows_are_sorted_by_more_tasks(fresh, monkeypatch):
     assert numbered.rdd.getNumPartitions() == 20
     out = sorted((r["g"], r["k"], r["sk"]) for r in numbered.collect())
     assert [sk for _, _, sk in out] == list(range(6, 2006))
+
+
+def test_type2_outcomes_share_one_join_with_the_staged_rows(fresh):
+    shared_folder(fresh)
+    current = fresh.sql("""select id customer_sk, id customer_id, 'Ann' full_name, 'Oslo' city, 'a@example.com' email,
+                           date'2025-01-01' start_date, date'9999-12-31' end_date, true is_current from range(1, 5)""")
+    staged = fresh.sql("""select date'2025-03-03' load_date, id customer_id, 'Ann' full_name, if(id = 2, 'Rome', 'Oslo') city,
+                          'a@example.com' email from range(2, 7)""")
+    step = replay_type2(current, changes(staged, RETAIL_CUSTOMER), RETAIL_CUSTOMER, 4)
+    for table in (step.current, step.closed):  # the join that is left adds the offsets of new surrogate keys
+        assert _plan(table).count("Join") == 1
+    assert sorted((r["customer_sk"], r["customer_id"], r["city"]) for r in step.current.collect()) == [
+        (1, 1, "Oslo"), (3, 3, "Oslo"), (4, 4, "Oslo"), (5, 2, "Rome"), (6, 5, "Oslo"), (7, 6, "Oslo")]
+    assert [(r["customer_sk"], str(r["end_date"])) for r in step.closed.collect()] == [(2, "2025-03-03")]
