@@ -24,12 +24,22 @@ from dimvault.plans.warehouse import ACCEPTED_SCHEMA, FACT_SCHEMA, RetailWarehou
 from dimvault.sources.staging import read_declared
 
 
-def _versions_without(wh: Warehouse, staged: DataFrame, original: DataFrame, spec: DimensionSpec, top: int, name: str) -> DataFrame:
-    """All versions that ``staged`` gives; new ones are numbered after ``top``."""
+def _versions_without(wh: Warehouse, staged: DataFrame, original: DataFrame, spec: DimensionSpec, top: int, name: str) -> str:
+    """The path of all versions that ``staged`` gives; new ones are numbered after ``top``."""
     given = original.select(spec.key, F.col("start_date").alias("load_date"), spec.sk)
     nothing = wh.spark.createDataFrame([], versions_schema(spec))
     step = replay_type2(nothing, wh.stored(changes(staged, spec), name, "changes"), spec, top, given)
-    return wh.stored(step.closed.unionByName(step.current), name, "versions")
+    return wh.write(step.closed.unionByName(step.current), name, "versions")
+
+
+def _by_original_key(versions: DataFrame, original: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Corrected versions, each under every surrogate key that the original load gave to its business key.
+
+    The loaded facts hold those keys, so one join finds their new versions. The
+    original surrogate key stands in the column of the business key.
+    """
+    keys = original.select(spec.key, F.col(spec.sk).alias("_original"))
+    return versions.join(keys, spec.key).drop(spec.key).withColumnRenamed("_original", spec.key)
 
 
 def withdraw_batch(rw: RetailWarehouse, customers: DataFrame, stores: DataFrame, wh: Warehouse, day: dt.date) -> dict[str, str]:
@@ -41,22 +51,25 @@ def withdraw_batch(rw: RetailWarehouse, customers: DataFrame, stores: DataFrame,
     """
     others = F.col("load_date") != F.lit(day)
     top = {table: rw.wh.latest(table).stats["max_sk"] for table in ("customers", "stores")}
-    new_customers = _versions_without(wh, customers.where(others), rw.customers(), RETAIL_CUSTOMER, top["customers"], "customers")
-    new_stores = _versions_without(wh, stores.where(others), rw.stores(), RETAIL_STORE, top["stores"], "stores")
+    outputs = {"customers": _versions_without(wh, customers.where(others), rw.customers(), RETAIL_CUSTOMER, top["customers"], "customers"),
+               "stores": _versions_without(wh, stores.where(others), rw.stores(), RETAIL_STORE, top["stores"], "stores")}
+    new_customers = _by_original_key(wh.read(outputs["customers"], versions_schema(RETAIL_CUSTOMER)), rw.customers(), RETAIL_CUSTOMER)
+    new_stores = _by_original_key(wh.read(outputs["stores"], versions_schema(RETAIL_STORE)), rw.stores(), RETAIL_STORE)
     accepted = rw.wh.read_output("products", "accepted", ACCEPTED_SCHEMA).where(others)
     last = F.max_by(F.struct("product_name", "category", "price"), "load_date").alias("last")
     products = accepted.groupBy("product_id").agg(last).select("product_id", "last.*")
 
-    sales = (
-        rw.facts().where(others).drop("total_amount")
-        .join(rw.customers().select("customer_sk", "customer_id"), "customer_sk")
-        .join(rw.stores().select("store_sk", "store_id"), "store_sk").drop("customer_sk", "store_sk")
-    )
+    sales = rw.facts().where(others).drop("total_amount").withColumnsRenamed({"customer_sk": "customer_id", "store_sk": "store_id"})
     resolved = wh.stored(resolve_sales(sales, new_customers, spans(accepted, "product_id", ["price"]), new_stores), "facts", "resolved")
-    gone = resolved.where("reason is not null").select("sale_id", "load_date", "customer_id", "product_id", "store_id", "sale_date", "quantity", "reason")
-    tables = {"customers": new_customers, "stores": new_stores, "products": products, "dropped": gone,
+    gone = (
+        resolved.where("reason is not null").select("sale_id", "load_date", F.col("customer_id").alias("customer_sk"), "product_id",
+                                                    F.col("store_id").alias("store_sk"), "sale_date", "quantity", "reason")
+        .join(rw.customers().select("customer_sk", "customer_id"), "customer_sk")
+        .join(rw.stores().select("store_sk", "store_id"), "store_sk")
+    ).select("sale_id", "load_date", "customer_id", "product_id", "store_id", "sale_date", "quantity", "reason")
+    tables = {"products": products, "dropped": gone,
               "facts": resolved.where("reason is null").select(FACT_SCHEMA.names)}
-    outputs = {name: wh.write(df, name, f"without-{day}") for name, df in tables.items()}
+    outputs |= {name: wh.write(df, name, f"without-{day}") for name, df in tables.items()}
     wh.commit("warehouse", day, outputs, {})
     return outputs
 

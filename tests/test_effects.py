@@ -7,6 +7,7 @@ import pytest
 
 from dimvault.functions.dates import OPEN_END
 from dimvault.plans import dimensions, effects, history, identity, masters, retail, return_forecast, withdrawal
+from dimvault.sources.staging import read_declared
 from tests.plain_retail import loaded, retail_story, rows, staged_tables
 
 WITHDRAWN = dt.date(2025, 3, 24)
@@ -127,3 +128,15 @@ def test_return_forecast_beats_treating_all_alike(fresh, sf01):
     share = len(known & came) / len(known)
     error = sum((p - (k in came)) ** 2 for k, p in got.items()) / len(known)
     assert error <= share * (1 - share)
+
+
+def test_withdrawal_lists_lost_sales_by_business_key(fresh, odd):
+    rw, wh = retail.retail(fresh, odd), dimensions.warehouse(fresh, "withdrawal_test", odd)
+    outputs = withdrawal.withdraw_batch(rw, read_declared(fresh, odd, "stg_customers"), read_declared(fresh, odd, "stg_stores"), wh, WITHDRAWN)
+    lost = fresh.read.parquet(outputs["dropped"])
+    known = rw.facts().join(rw.customers().select("customer_sk", "customer_id"), "customer_sk").join(
+        rw.stores().select("store_sk", "store_id"), "store_sk")
+    same = lost.join(known, ["sale_id", "customer_id", "product_id", "store_id"])
+    kept = fresh.read.parquet(outputs["facts"]).count()
+    assert same.count() == lost.count() > 0
+    assert kept + lost.count() == rw.facts().where(f"load_date <> date'{WITHDRAWN}'").count()
