@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimvault.functions.dates import month_start
 from dimvault.operators.facts import FACT_COLUMNS
+from dimvault.operators.joins import broadcast_if_small
 from dimvault.plans.publish import StopRequested, Warehouse
 from dimvault.plans.warehouse import TABLES, RetailWarehouse, batch_report, run_retail
 from dimvault.session import warehouse_root
@@ -94,11 +95,12 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def sales_star_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with the customer and store versions it points to and the product's final name."""
     rw = retail(spark, folder)
+    # The names are hashed, so that no task sorts the sales of a very frequent customer.
     return (
         rw.facts()
-        .join(rw.customers().select("customer_sk", "full_name"), "customer_sk", "left")
-        .join(rw.products().select("product_id", "product_name"), "product_id", "left")
-        .join(rw.stores().select("store_sk", "store_name"), "store_sk", "left")
+        .join(broadcast_if_small(rw.customers().select("customer_sk", "full_name")), "customer_sk", "left")
+        .join(broadcast_if_small(rw.products().select("product_id", "product_name")), "product_id", "left")
+        .join(broadcast_if_small(rw.stores().select("store_sk", "store_name")), "store_sk", "left")
         .select("sale_id", "full_name", "product_name", "store_name", "quantity", "total_amount")
     )
 

@@ -1,5 +1,7 @@
 """Surrogate keys are dense and repeatable; plans stay in the JVM and avoid pairwise joins."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from dimvault.operators import keys
@@ -61,6 +63,26 @@ def test_lookups_beyond_the_broadcast_limit_never_sort_the_sales(fresh):
     assert all(r["customer_sk"] == (r["customer_id"] + 100 if r["customer_id"] < 50 else None) for r in rows)
 
 
+def test_star_report_never_sorts_the_sales(fresh, monkeypatch):
+    tables = {
+        "facts": "select id sale_id, if(id < 90, 7, id) customer_sk, id % 5 product_id, id % 3 store_sk, 1 quantity, 2.50 total_amount from range(100)",
+        "customers": "select id customer_sk, concat('c', id) full_name from range(95)",
+        "products": "select id product_id, concat('p', id) product_name from range(4)",
+        "stores": "select id store_sk, concat('s', id) store_name from range(3)",
+    }
+    warehouse = SimpleNamespace(**{name: lambda rows=rows: fresh.sql(rows) for name, rows in tables.items()})
+    monkeypatch.setattr(retail, "retail", lambda spark, folder: warehouse)
+    fresh.conf.set("dimvault.broadcastBytes", "0")
+    try:
+        report = retail.sales_star_report(fresh, "")
+        plan, rows = _plan(report), report.collect()
+    finally:
+        fresh.conf.unset("dimvault.broadcastBytes")
+    assert plan.count("ShuffledHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert sorted((r["sale_id"], r["full_name"], r["product_name"], r["store_name"]) for r in rows) == [
+        (i, "c7" if i < 90 else f"c{i}" if i < 95 else None, f"p{i % 5}" if i % 5 < 4 else None, f"s{i % 3}") for i in range(100)]
+
+
 def test_more_rows_are_sorted_by_more_tasks(fresh, monkeypatch):
     monkeypatch.setattr(keys, "SORTED_ROWS", 100)
     shared_folder(fresh)
