@@ -101,10 +101,10 @@ def facts_run(wh: Warehouse, sales: DataFrame, batches: dict[dt.date, StagedBatc
     """Resolve and append the sales of some batches, each against the dimensions as of its own batch."""
     rw, state, d = RetailWarehouse(wh), wh.latest("facts"), max(batches)
     needed = F.col("end_date") > F.lit(min(batches))
-    resolved = wh.stored(
-        resolve_sales(rows_of(sales, batches).select(SALE_COLUMNS), rw.customers().where(needed), product_prices(wh).where(needed), rw.stores().where(needed)),
-        "facts", "resolved",
-    )
+    found = resolve_sales(rows_of(sales, batches).select(SALE_COLUMNS), rw.customers().where(needed), product_prices(wh).where(needed), rw.stores().where(needed))
+    # A loaded sale is known by its surrogate keys, so these business keys are stored for dropped ones only.
+    dropped_only = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("customer_id", "store_id")}
+    resolved = wh.stored(found.withColumns(dropped_only), "facts", "resolved")
     numbered = assign_sequence(resolved.where("reason is null").select("load_date", *FACT_ORDER), ["load_date", *FACT_ORDER],
                                state.stats["max_sale_id"], "sale_id", sum(batch.rows for batch in batches.values()))
     outputs = {"facts": wh.write(numbered.select("load_date", *FACT_COLUMNS), "facts", f"facts-{d}"),
@@ -115,12 +115,18 @@ def facts_run(wh: Warehouse, sales: DataFrame, batches: dict[dt.date, StagedBatc
 
 @dataclass
 class RetailInputs:
-    """The four staged inputs of the warehouse, each with a ``load_date`` column."""
+    """The four staged inputs of the warehouse, each with a ``load_date`` column.
+
+    ``sales_batches`` is for sales that are costly to build: their batches, with
+    a digest of what they are built from and the most rows that they can have.
+    The sales are then built only to be loaded, not to see whether they changed.
+    """
 
     customers: DataFrame
     products: DataFrame
     stores: DataFrame
     sales: DataFrame
+    sales_batches: dict[dt.date, StagedBatch] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RetailInputs":
@@ -145,7 +151,7 @@ def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop
     sizes = {"customers": staged_batches(customers, [RETAIL_CUSTOMER.key, *RETAIL_CUSTOMER.attrs]),
              "products": staged_batches(products, [RETAIL_PRODUCT.key, *RETAIL_PRODUCT.attrs]),
              "stores": staged_batches(stores, [RETAIL_STORE.key, *RETAIL_STORE.attrs]),
-             "facts": staged_batches(sales, SALE_COLUMNS[1:])}
+             "facts": staged_batches(sales, SALE_COLUMNS[1:]) if inputs.sales_batches is None else inputs.sales_batches}
     facts = wh.latest("facts").load_date
     stale = [d for t, s in sizes.items() if (d := stale_from(wh, t, s, None if t == "facts" else facts))]
     if stale:  # facts hold keys of all dimensions, so the tables go back together
