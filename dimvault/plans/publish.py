@@ -188,10 +188,12 @@ def batch_sizes(staged: DataFrame) -> dict[dt.date, int]:
 def staged_batches(staged: DataFrame, columns: Iterable[str]) -> dict[dt.date, StagedBatch]:
     """Size and digest, over the columns that a load uses, of each staged batch, ascending by date."""
     # The hash passes over NULLs, so where they stand is hashed too.
-    values = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(38,0)")
+    value = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    # Its halves are summed apart: their sums fit a long for two thousand million rows, and longs add up faster than decimals.
+    high, low = F.shiftright(value, 32), value.bitwiseAND(F.lit(2**32 - 1))
     rows = (staged.where(F.col("load_date").isNotNull()).groupBy("load_date")
-            .agg(F.count(F.lit(1)), F.sum(values)).collect())
-    return {d: StagedBatch(int(n), int(total) % 2**63) for d, n, total in sorted(rows, key=lambda r: r[0])}
+            .agg(F.count(F.lit(1)), F.sum(high), F.sum(low)).collect())
+    return {d: StagedBatch(int(n), (upper * 2**32 + lower) % 2**63) for d, n, upper, lower in sorted(rows, key=lambda r: r[0])}
 
 
 def load_dates(staged: DataFrame) -> list[dt.date]:

@@ -15,7 +15,7 @@ from dimvault.functions.dates import month_start
 from dimvault.operators.facts import FACT_COLUMNS
 from dimvault.operators.joins import broadcast_if_small
 from dimvault.plans.publish import StopRequested, Warehouse
-from dimvault.plans.warehouse import TABLES, RetailWarehouse, batch_report, run_retail
+from dimvault.plans.warehouse import TABLES, RetailWarehouse, StopAfter, batch_report, run_retail
 from dimvault.session import warehouse_root
 
 VERSION_COLUMNS_CUSTOMER = ["customer_sk", "customer_id", "full_name", "city", "email", "start_date", "end_date",
@@ -63,16 +63,8 @@ def retail_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def retail_warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse load stopped between a batch's dimensions and its facts, then resumed."""
-    def stop_hook():
-        seen = {"n": 0}
-
-        def hook(table, d):
-            if table == "stores":
-                seen["n"] += 1
-            return seen["n"] >= 3
-        return hook
     try:
-        run_retail(spark, folder, job="retail_restart", stop=stop_hook())
+        run_retail(spark, folder, job="retail_restart", stop=StopAfter("stores", 3))
     except StopRequested:
         pass
     return run_retail(spark, folder, job="retail_restart").facts().select(FACT_COLUMNS)

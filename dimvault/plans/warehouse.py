@@ -30,7 +30,6 @@ from dimvault.plans.runner import (
     pending,
     rejects_schema,
     rows_of,
-    runs,
     stale_from,
     type1_run,
     type2_run,
@@ -87,9 +86,12 @@ class RetailWarehouse:
         return self.wh.read_output("facts", "dropped", DROPPED_SCHEMA)
 
 
-def _stop(stop, table: str, d: dt.date) -> None:
-    if stop is not None and stop(table, d):
-        raise StopRequested(f"stopped after {table} {d}")
+@dataclass(frozen=True)
+class StopAfter:
+    """Ends a load, as a crash would, once ``table`` has its ``batch``-th batch (from 1); the batches before it are whole."""
+
+    table: str
+    batch: int
 
 
 def product_prices(wh: Warehouse) -> DataFrame:
@@ -105,8 +107,11 @@ def facts_run(wh: Warehouse, sales: DataFrame, batches: dict[dt.date, StagedBatc
     # A loaded sale is known by its surrogate keys, so these business keys are stored for dropped ones only.
     dropped_only = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("customer_id", "store_id")}
     resolved = wh.stored(found.withColumns(dropped_only), "facts", "resolved")
-    numbered = assign_sequence(resolved.where("reason is null").select("load_date", *FACT_ORDER), ["load_date", *FACT_ORDER],
-                               state.stats["max_sale_id"], "sale_id", sum(batch.rows for batch in batches.values()))
+    # The batch and the customer in one number: the sort then rarely has to look at the other columns.
+    first = F.unix_date("load_date").cast("long") * F.lit(2**40) + F.col("customer_sk")
+    numbered = assign_sequence(resolved.where("reason is null").select("load_date", *FACT_ORDER), [first, *FACT_ORDER[1:]],
+                               state.stats["max_sale_id"], "sale_id", sum(batch.rows for batch in batches.values()),
+                               store=lambda rows: wh.stored(rows, "facts", "sorted"))
     outputs = {"facts": wh.write(numbered.select("load_date", *FACT_COLUMNS), "facts", f"facts-{d}"),
                "dropped": wh.write(resolved.where("reason is not null").select(*SALE_COLUMNS, "reason"), "facts", f"dropped-{d}")}
     loaded = wh.read(outputs["facts"], FACT_SCHEMA).count()
@@ -134,12 +139,12 @@ class RetailInputs:
                                                                 "stg_sales")))
 
 
-def run_retail(spark: SparkSession, folder: str, job: str = "retail", stop=None) -> RetailWarehouse:
+def run_retail(spark: SparkSession, folder: str, job: str = "retail", stop: StopAfter | None = None) -> RetailWarehouse:
     """Run (or resume) the retail warehouse load over every batch staged in ``folder``."""
     return run_retail_inputs(spark, RetailInputs.from_folder(spark, folder), warehouse_root(spark, job, folder), stop)
 
 
-def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop=None) -> RetailWarehouse:
+def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop: StopAfter | None = None) -> RetailWarehouse:
     """Run (or resume) the retail warehouse load of the given staged inputs into ``root``."""
     wh = Warehouse(spark, root)
     customers, products, stores, sales = inputs.customers, inputs.products, inputs.stores, inputs.sales
@@ -164,11 +169,14 @@ def run_retail_inputs(spark: SparkSession, inputs: RetailInputs, root: str, stop
         "stores": lambda batches: type2_run(wh, "stores", RETAIL_STORE, stores, batches),
         "facts": lambda batches: facts_run(wh, sales, batches),
     }
-    for run in runs(sorted(set().union(*sizes.values())), stop is not None):
+    dates = sorted(set().union(*sizes.values()))
+    last = dates[stop.batch - 1:stop.batch] if stop else []
+    for run in filter(None, (dates[:stop.batch - 1], last) if last else (dates,)):
         for table, load in apply.items():
             if batches := pending(wh, table, sizes[table], run):
                 load(batches)
-            _stop(stop, table, run[-1])
+            if run == last and table == stop.table:
+                raise StopRequested(f"stopped after {table} {run[-1]}")
     return RetailWarehouse(wh)
 
 

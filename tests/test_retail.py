@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimvault.plans import retail
-from dimvault.plans.publish import StopRequested
-from dimvault.plans.warehouse import RetailInputs, run_retail, run_retail_inputs
+from dimvault.plans.publish import StopRequested, Warehouse
+from dimvault.plans.warehouse import RetailInputs, StopAfter, run_retail, run_retail_inputs
 from dimvault.session import shared_folder
 from dimvault.sources.staging import DECLARED
 
@@ -28,6 +28,19 @@ def test_restart_between_dimensions_and_facts_appends_once(fresh, sf001):
     assert plain == restarted
 
 
+def test_batches_before_and_after_a_stop_are_loaded_together(fresh, sf001):
+    root = shared_folder(fresh) + "/stopped"
+    inputs = RetailInputs.from_folder(fresh, sf001)
+    with pytest.raises(StopRequested):
+        run_retail_inputs(fresh, inputs, root, StopAfter("stores", 3))
+    dates = sorted(r[0] for r in inputs.sales.select("load_date").distinct().collect())
+    stopped = Warehouse(fresh, root)
+    assert [list(c.batches) for c in stopped.history("stores")] == [[], dates[:2], dates[2:3]]
+    assert [list(c.batches) for c in stopped.history("facts")] == [[], dates[:2]]
+    resumed = run_retail_inputs(fresh, inputs, root).wh
+    assert [list(c.batches) for c in resumed.history("facts")] == [[], dates[:2], dates[2:]]
+
+
 def _df(spark, table, rows):
     schema = DECLARED[table]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
@@ -72,5 +85,4 @@ def test_overflowing_amount_fails_and_publishes_nothing(fresh):
     root = shared_folder(fresh) + "/overflow"
     with pytest.raises(Exception):
         run_retail_inputs(fresh, inputs, root)
-    from dimvault.plans.publish import Warehouse
     assert Warehouse(fresh, root).find("facts", d1) is None
